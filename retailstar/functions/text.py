@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (``trim`` only removes spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters that count as white space when stripping text (Python's
+# ``str.isspace`` set): ASCII controls tab to carriage return, the four
+# information separators, space, next-line, no-break space and the Unicode
+# space separators. ``trim`` only removes the plain space.
+WHITESPACE_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+_EDGE_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 # Alternating runs of letters and non-letters, used for title case.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 

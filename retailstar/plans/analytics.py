@@ -15,6 +15,9 @@ from retailstar.plans.warehouse import Warehouse
 
 SUM20 = "decimal(20,2)"
 
+# Jobs of this module that take (spark, staging folder).
+JOBS = ['monthly_sales_by_product_type', 'delivery_delay_by_merchant', 'monthly_on_time_rate', 'customer_lifetime_value', 'cohort_retention', 'basket_size_distribution', 'weekend_sales_split', 'staff_order_handling', 'campaign_availed_uplift', 'top_products_per_month', 'revenue_by_country', 'line_price_deviation', 'approx_monthly_buyers', 'approx_order_value_quantiles', 'heavy_hitter_products']
+
 
 def _year(key):
     return (F.col(key) / 10000).cast("int")

@@ -16,6 +16,9 @@ from retailstar.plans.warehouse import Warehouse
 
 CHUNK_DAYS = 7
 
+# Jobs of this module that take (spark, staging folder).
+JOBS = ['weekly_chunks', 'validate_chunks', 'chunk_status_summary']
+
 
 def order_dates(orders: DataFrame) -> DataFrame:
     """Calendar date of every order row with a valid ISO date prefix (repeats kept)."""

@@ -298,3 +298,145 @@ def rejected_line_items_batch(prices: DataFrame, products: DataFrame, orders_bat
     lines = batch_line_candidates(prices, products)
     return lines.join(orders_batch.select("order_id"), "order_id", "left_anti") \
         .select(*LINE_COLUMNS, F.lit("missing_parent:order_id").alias("reject_reason"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same rules over the staging tables, used by the
+# tests as an independent check of the builders above.
+
+def _first(table: str, key: str, where: str = "TRUE", order: str = "_row") -> str:
+    return (f"(SELECT * EXCLUDE (_rk) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) _rk "
+            f"FROM {table} WHERE {where}) WHERE _rk = 1)")
+
+
+def _reference_sql():
+    from retailstar.functions import duckdb_sql as Q
+
+    products = f"""
+WITH f AS {_first('biz_products_raw', 'product_id')},
+v AS (SELECT * FROM f WHERE NOT {Q.blank_or_nan('product_id')} AND NOT {Q.blank_or_nan('product_name')}),
+p AS (SELECT {Q.strip('product_id')} AS product_id, {Q.strip('product_name')} AS product_name,
+             {Q.title('product_type')} AS product_type, {Q.money('price')} AS price, _row FROM v),
+k AS (SELECT * FROM p WHERE price > 0)
+SELECT product_id, product_name, product_type, {Q.to_money('price')} AS price FROM {_first('k', 'product_id')}
+"""
+    campaigns = f"""
+WITH f AS {_first('mkt_campaigns_raw', 'campaign_id')},
+v AS (SELECT * FROM f WHERE NOT {Q.blank_or_nan('campaign_id')} AND NOT {Q.blank_or_nan('campaign_name')}),
+p AS (SELECT {Q.strip('campaign_id')} AS campaign_id, {Q.strip('campaign_name')} AS campaign_name,
+             {Q.null_if(Q.strip('campaign_description'), ['nan', 'Nan', 'NaN'])} AS campaign_description,
+             CAST(round(least(greatest(coalesce({Q.num("replace(discount, '%', '')")}, 0), 0), 100), 2) AS DECIMAL(5,2)) AS discount,
+             _row FROM v)
+SELECT campaign_id, campaign_name, campaign_description, discount FROM {_first('p', 'campaign_id')}
+"""
+    merchants = f"""
+SELECT merchant_id, name, street, city, state, country, contact_number, {Q.ts('creation_date')} AS creation_date
+FROM {_first('ent_merchants_raw', 'merchant_id')} WHERE merchant_id IS NOT NULL
+"""
+    staff = f"""
+SELECT staff_id, name, {Q.title('job_level')} AS job_level, street, city, state, country, contact_number,
+       {Q.ts('creation_date')} AS creation_date
+FROM {_first('ent_staff_raw', 'staff_id')} WHERE staff_id IS NOT NULL
+"""
+    users = f"""
+WITH p AS {_first('cust_user_profiles_raw', 'user_id')},
+c AS {_first('cust_credit_cards_raw', 'user_id', 'user_id IS NOT NULL')},
+j AS (SELECT p.*, c.credit_card_number, c.issuing_bank FROM p LEFT JOIN c ON c.user_id = p.user_id
+      WHERE p.user_id IS NOT NULL AND p.name IS NOT NULL)
+SELECT user_id, name,
+       CASE WHEN {Q.title('gender')} IN ('Male', 'Female', 'Other', 'Non-Binary', 'Prefer Not To Say') THEN {Q.title('gender')} END AS gender,
+       CASE WHEN CAST({Q.ts('birthdate')} AS DATE) BETWEEN DATE '1900-01-01' AND DATE '2025-06-30' THEN CAST({Q.ts('birthdate')} AS DATE) END AS birthdate,
+       street, city, state, country, device_address,
+       CASE WHEN CAST({Q.ts('creation_date')} AS DATE) <= DATE '2025-06-30' THEN {Q.ts('creation_date')} END AS creation_date,
+       {Q.title('user_type')} AS user_type, CAST(NULL AS VARCHAR) AS job_title, CAST(NULL AS VARCHAR) AS job_level,
+       issuing_bank,
+       CASE WHEN credit_card_number IS NULL OR credit_card_number = 'nan' THEN NULL ELSE sha256(credit_card_number) END AS credit_card_token
+FROM j
+"""
+    chunked_rule = ("order_id IS NOT NULL AND order_id <> '' AND transaction_date IS NOT NULL "
+                    f"AND transaction_date <> '' AND {Q.iso_prefix('transaction_date')} IS NOT NULL")
+    ids = ['nan', 'none', '']
+    orders_chunked = f"""
+WITH o AS (SELECT *, {Q.strip('order_id')} AS sid FROM ops_orders_raw WHERE {chunked_rule}),
+b AS {_first('o', 'sid', order='transaction_date DESC, _row')},
+d AS {_first('ops_order_delays_raw', 'order_id', 'order_id IS NOT NULL')},
+m AS {_first('ent_order_merchants_raw', 'order_id', 'order_id IS NOT NULL')},
+c AS {_first('mkt_campaign_transactions_raw', 'order_id', 'order_id IS NOT NULL')},
+j AS (SELECT b.sid, b.user_id, b.estimated_arrival AS eta, {Q.ts('b.transaction_date')} AS tdt,
+             coalesce({Q.trunc_int('d.delay_in_days')}, 0) AS delay, m.merchant_id, m.staff_id,
+             c.campaign_id, c.availed
+      FROM b LEFT JOIN d ON d.order_id = b.order_id LEFT JOIN m ON m.order_id = b.order_id
+      LEFT JOIN c ON c.order_id = b.order_id)
+SELECT sid AS order_id, {Q.null_if_any_case(Q.strip('user_id'), ids)} AS user_id,
+       {Q.null_if_any_case(Q.strip('merchant_id'), ids)} AS merchant_id,
+       {Q.null_if_any_case(Q.strip('staff_id'), ids)} AS staff_id,
+       {Q.null_if_any_case(Q.strip('campaign_id'), ids)} AS campaign_id,
+       tdt AS transaction_date, {Q.eta_chunked('eta', 'tdt')} AS estimated_arrival,
+       CASE WHEN delay > 0 THEN {Q.eta_chunked('eta', 'tdt')} + to_days(delay) END AS actual_arrival,
+       delay AS delay_in_days, delay > 0 AS is_delayed,
+       coalesce({Q.num('availed')} <> 0, false) AS availed
+FROM j
+"""
+    nan = ['nan']
+    orders_batch = f"""
+WITH o0 AS (SELECT {Q.strip('order_id')} AS order_id, {Q.strip('user_id')} AS user_id, transaction_date,
+                   estimated_arrival, _row FROM ops_orders_raw
+            WHERE NOT {Q.blank_or_nan('order_id')} AND NOT {Q.blank_or_nan('user_id')}),
+o1 AS {_first('o0', 'order_id')},
+o AS (SELECT order_id, user_id, {Q.ts('transaction_date')} AS td, {Q.ts('estimated_arrival')} AS eta FROM o1
+      WHERE {Q.ts('transaction_date')} IS NOT NULL),
+d0 AS (SELECT {Q.strip('order_id')} AS oid, {Q.trunc_int('delay_in_days')} AS delay, _row FROM ops_order_delays_raw
+       WHERE order_id IS NOT NULL AND {Q.num('delay_in_days')} IS NOT NULL),
+d AS {_first('d0', 'oid')},
+m0 AS (SELECT {Q.strip('order_id')} AS oid, merchant_id, staff_id, _row FROM ent_order_merchants_raw WHERE order_id IS NOT NULL),
+m AS {_first('m0', 'oid')},
+c0 AS (SELECT {Q.strip('order_id')} AS oid, campaign_id, availed, _row FROM mkt_campaign_transactions_raw WHERE order_id IS NOT NULL),
+c AS {_first('c0', 'oid')}
+SELECT o.order_id, o.user_id, {Q.null_if_any_case(Q.strip('m.merchant_id'), nan)} AS merchant_id,
+       {Q.null_if_any_case(Q.strip('m.staff_id'), nan)} AS staff_id,
+       {Q.null_if_any_case(Q.strip('c.campaign_id'), nan)} AS campaign_id,
+       o.td AS transaction_date, o.eta AS estimated_arrival,
+       CASE WHEN d.delay IS NOT NULL THEN o.eta + to_days(d.delay) END AS actual_arrival,
+       d.delay AS delay_in_days, coalesce(d.delay > 0, false) AS is_delayed,
+       CASE WHEN c._row IS NOT NULL THEN coalesce({Q.trunc_int('c.availed')} <> 0, false) END AS availed
+FROM o LEFT JOIN d ON d.oid = o.order_id LEFT JOIN m ON m.oid = o.order_id LEFT JOIN c ON c.oid = o.order_id
+"""
+    lines_chunked = f"""
+WITH q AS (SELECT DISTINCT order_id FROM ops_orders_raw WHERE {chunked_rule}),
+p AS (SELECT order_id, price, quantity, _row,
+             row_number() OVER (PARTITION BY order_id ORDER BY _ingested_at, price ASC NULLS LAST, _row) AS n
+      FROM ops_order_item_prices_raw WHERE order_id IN (SELECT order_id FROM q)),
+r AS (SELECT order_id, product_id,
+             row_number() OVER (PARTITION BY order_id ORDER BY _ingested_at, product_id ASC NULLS LAST, _row) AS n
+      FROM ops_order_item_products_raw WHERE order_id IN (SELECT order_id FROM q)),
+l AS (SELECT {Q.strip('p.order_id')} || '_item_' || CAST(p.n - 1 AS VARCHAR) AS line_item_id,
+             {Q.strip('p.order_id')} AS order_id,
+             {Q.null_if(Q.strip('r.product_id'), ['nan', 'None', 'none', ''])} AS product_id,
+             coalesce(TRY_CAST(nullif(regexp_extract(coalesce(p.quantity, ''), '([0-9]+)', 1), '') AS INTEGER), 1) AS quantity,
+             {Q.money('p.price')} AS price, p._row
+      FROM p LEFT JOIN r ON r.order_id = p.order_id AND r.n = p.n),
+k AS (SELECT * FROM l WHERE price IS NOT NULL AND price > 0)
+SELECT line_item_id, order_id, product_id, quantity, {Q.to_money('price')} AS price FROM {_first('k', 'line_item_id')}
+"""
+    lead = f"regexp_extract({Q.strip('quantity')}, '^([0-9]+)', 1)"
+    qstrict = f"coalesce({Q.trunc_int(Q.strip('quantity'))}, CASE WHEN {lead} <> '' THEN TRY_CAST({lead} AS INTEGER) END)"
+    lines_batch = f"""
+WITH p AS (SELECT {Q.strip('order_id')} AS order_id, {Q.money('price')} AS price, {qstrict} AS quantity, _row
+           FROM ops_order_item_prices_raw),
+p2 AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _row) - 1 AS n FROM p
+       WHERE price > 0 AND quantity > 0 AND order_id IS NOT NULL AND order_id <> ''),
+r AS (SELECT {Q.strip('order_id')} AS order_id, {Q.strip('product_id')} AS product_id, _row
+      FROM ops_order_item_products_raw WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+r2 AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _row) - 1 AS n FROM r WHERE lower(product_id) <> 'nan')
+SELECT p2.order_id || '_item_' || CAST(p2.n AS VARCHAR) AS line_item_id, p2.order_id, r2.product_id, p2.quantity,
+       {Q.to_money('p2.price')} AS price
+FROM p2 JOIN r2 ON r2.order_id = p2.order_id AND r2.n = p2.n
+WHERE p2.order_id IN (SELECT order_id FROM core_orders_batch)
+"""
+    return {"core_products": products, "core_campaigns": campaigns, "core_merchants": merchants,
+            "core_staff": staff, "core_users": users, "core_orders_chunked": orders_chunked,
+            "core_orders_batch": orders_batch, "core_line_items_chunked": lines_chunked,
+            "core_line_items_batch": lines_batch}
+
+
+REFERENCE_SQL = _reference_sql()

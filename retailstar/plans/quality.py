@@ -16,6 +16,9 @@ from retailstar.plans import ods
 from retailstar.sources.raw import STAGING_COLUMNS
 from retailstar.plans.warehouse import Warehouse
 
+# Jobs of this module that take (spark, staging folder).
+JOBS = ['orphan_reference_report', 'duplicate_records_by_file', 'late_arrival_lag', 'reject_summary', 'customer_tokenization_audit', 'dense_surrogate_keys', 'enforce_ods_contracts']
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -15,6 +15,9 @@ from retailstar.plans.warehouse import DIMENSIONS, FACTS, STAGING_TABLES, Wareho
 
 SUM20 = "decimal(20,2)"
 
+# Jobs of this module that take (spark, staging folder).
+JOBS = ['campaign_revenue_summary', 'order_date_extent', 'profile_core_products', 'profile_core_campaigns', 'profile_core_orders', 'profile_core_line_items', 'profile_dim_user', 'profile_dim_product', 'profile_dim_merchant', 'profile_dim_staff', 'profile_dim_campaign', 'profile_fact_orders', 'profile_fact_sales', 'profile_fact_campaign_response', 'top_product_types', 'sample_dimension_rows', 'table_row_counts', 'layer_counts', 'build_warehouse_report']
+
 
 def _pct(part, whole):
     return F.when(whole > 0, F.lit(100.0) * part / whole)

@@ -179,3 +179,88 @@ def fact_campaign_response(orders: DataFrame, lines: DataFrame, core_campaigns:
     f = response_rows(orders, lines, core_campaigns, users, merchants, campaigns)
     return assign_surrogate_keys(f, ["order_id"], "response_key", start=start_key) \
         .select(*FACT_RESPONSE_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the dimension and fact rules over the ODS tables.
+
+def _reference_sql():
+    from retailstar.functions import duckdb_sql as Q
+
+    def nstrip(c):
+        return f"{Q.null_if(Q.strip(c), ['nan', 'None'])} AS {c}"
+
+    def dimension(core, key, surrogate, cols, text):
+        sel = ", ".join(nstrip(c) if c in text else c for c in cols)
+        return f"""
+WITH s AS (SELECT {sel}, {key} AS _raw_key FROM {core}),
+f AS (SELECT * EXCLUDE (_rk) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _raw_key) AS _rk
+      FROM s WHERE {key} IS NOT NULL AND {key} <> '') WHERE _rk = 1)
+SELECT row_number() OVER (ORDER BY {key}) AS {surrogate}, {", ".join(cols)} FROM f
+"""
+    ucols = ["user_id", "name", "gender", "birthdate", "street", "city", "state", "country",
+             "user_type", "job_title", "job_level"]
+    out = {
+        "dim_user": dimension("core_users", "user_id", "user_key", ucols, [c for c in ucols if c != "birthdate"]),
+        "dim_merchant": dimension("core_merchants", "merchant_id", "merchant_key",
+                                  ["merchant_id", "name", "city", "state", "country"],
+                                  ["merchant_id", "name", "city", "state", "country"]),
+        "dim_staff": dimension("core_staff", "staff_id", "staff_key", ["staff_id", "name", "job_level"],
+                               ["staff_id", "name", "job_level"]),
+        "dim_campaign": dimension("core_campaigns", "campaign_id", "campaign_key",
+                                  ["campaign_id", "campaign_name", "discount"], ["campaign_id", "campaign_name"]),
+        "dim_product": """
+SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, product_name, product_type, price
+FROM core_products
+""",
+        "dim_date": """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, CAST(month(d) AS INTEGER) AS month,
+       strftime(d, '%B') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS is_weekend
+FROM (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2035-12-31', INTERVAL 1 DAY)) AS d)
+""",
+    }
+    out["fact_orders"] = f"""
+SELECT row_number() OVER (ORDER BY o.order_id) AS order_key, o.order_id,
+       {Q.date_key('o.transaction_date')} AS order_date_key,
+       {Q.date_key('o.estimated_arrival')} AS estimated_arrival_date_key,
+       u.user_key, m.merchant_key, s.staff_key,
+       coalesce(o.delay_in_days, 0) AS delay_in_days, coalesce(o.is_delayed, false) AS is_delayed
+FROM core_orders_chunked o
+LEFT JOIN dim_user u ON u.user_id = o.user_id
+LEFT JOIN dim_merchant m ON m.merchant_id = o.merchant_id
+LEFT JOIN dim_staff s ON s.staff_id = o.staff_id
+"""
+    out["fact_sales"] = f"""
+SELECT row_number() OVER (ORDER BY l.line_item_id) AS sales_key, l.order_id, l.line_item_id,
+       {Q.date_key('o.transaction_date')} AS order_date_key,
+       u.user_key, p.product_key, m.merchant_key, s.staff_key, c.campaign_key,
+       l.quantity AS quantity_sold, l.price AS unit_price,
+       {Q.to_money('coalesce(l.quantity, 0) * coalesce(l.price, 0)')} AS sale_amount
+FROM core_line_items_chunked l JOIN core_orders_chunked o ON o.order_id = l.order_id
+LEFT JOIN dim_user u ON u.user_id = o.user_id
+LEFT JOIN dim_product p ON p.product_id = l.product_id
+LEFT JOIN dim_merchant m ON m.merchant_id = o.merchant_id
+LEFT JOIN dim_staff s ON s.staff_id = o.staff_id
+LEFT JOIN dim_campaign c ON c.campaign_id = o.campaign_id
+"""
+    out["fact_campaign_response"] = f"""
+WITH a AS (SELECT * FROM core_orders_chunked WHERE campaign_id IS NOT NULL),
+t AS (SELECT order_id, sum(quantity * price) AS total FROM core_line_items_chunked GROUP BY order_id),
+x AS (SELECT a.*, coalesce(t.total, 0) AS total, cc.discount AS pct FROM a LEFT JOIN t ON t.order_id = a.order_id
+      LEFT JOIN core_campaigns cc ON cc.campaign_id = a.campaign_id),
+y AS (SELECT *, CASE WHEN coalesce(availed, false) AND pct IS NOT NULL THEN total * pct * 0.01 ELSE 0 END AS disc FROM x)
+SELECT row_number() OVER (ORDER BY y.order_id) AS response_key, y.order_id,
+       {Q.date_key('y.transaction_date')} AS transaction_date_key,
+       u.user_key, m.merchant_key, c.campaign_key,
+       {Q.to_money('y.total')} AS order_total_amount, {Q.to_money('y.disc')} AS order_discount_amount,
+       {Q.to_money('y.total - y.disc')} AS order_net_amount
+FROM y LEFT JOIN dim_user u ON u.user_id = y.user_id
+LEFT JOIN dim_merchant m ON m.merchant_id = y.merchant_id
+LEFT JOIN dim_campaign c ON c.campaign_id = y.campaign_id
+"""
+    return out
+
+
+REFERENCE_SQL = _reference_sql()
