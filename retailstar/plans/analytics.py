@@ -231,3 +231,92 @@ def heavy_hitter_products(spark: SparkSession, source: str, share: float = 0.01)
     return counts.withColumn("_n", total) \
         .filter(F.col("product_key").isNotNull() & (F.col("lines") >= F.lit(share) * F.col("_n"))) \
         .select("product_key", "lines")
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_YM = "CAST(order_date_key // 10000 AS INTEGER) AS year, CAST(order_date_key // 100 % 100 AS INTEGER) AS month"
+
+REFERENCE_SQL = {
+    "monthly_sales_by_product_type": f"""
+SELECT {_YM}, p.product_type, count(*) AS lines, CAST(sum(quantity_sold) AS BIGINT) AS quantity,
+       CAST(sum(sale_amount) AS DECIMAL(20,2)) AS sales
+FROM fact_sales f LEFT JOIN dim_product p ON p.product_key = f.product_key
+WHERE order_date_key IS NOT NULL GROUP BY ALL
+""",
+    "delivery_delay_by_merchant": """
+SELECT f.merchant_key, m.merchant_id, count(*) AS orders, count(*) FILTER (WHERE is_delayed) AS delayed,
+       100.0 * count(*) FILTER (WHERE is_delayed) / count(*) AS delayed_pct, CAST(avg(delay_in_days) AS DOUBLE) AS avg_delay
+FROM fact_orders f LEFT JOIN dim_merchant m ON m.merchant_key = f.merchant_key GROUP BY f.merchant_key, m.merchant_id
+""",
+    "monthly_on_time_rate": f"""
+SELECT {_YM}, count(*) AS orders, count(*) FILTER (WHERE NOT is_delayed) AS on_time,
+       100.0 * count(*) FILTER (WHERE NOT is_delayed) / count(*) AS on_time_pct
+FROM fact_orders WHERE order_date_key IS NOT NULL GROUP BY ALL
+""",
+    "customer_lifetime_value": """
+WITH o AS (SELECT user_key, count(DISTINCT order_id) AS orders, min(order_date_key) AS first_order_date_key,
+                  max(order_date_key) AS last_order_date_key FROM fact_orders WHERE user_key IS NOT NULL GROUP BY user_key),
+s AS (SELECT user_key, sum(sale_amount) AS sales FROM fact_sales WHERE user_key IS NOT NULL GROUP BY user_key)
+SELECT o.user_key, u.user_id, o.orders, o.first_order_date_key, o.last_order_date_key,
+       CAST(coalesce(s.sales, 0) AS DECIMAL(20,2)) AS total_sales,
+       CAST(coalesce(s.sales, 0) AS DOUBLE) / o.orders AS avg_order_value
+FROM o LEFT JOIN s ON s.user_key = o.user_key LEFT JOIN dim_user u ON u.user_key = o.user_key
+""",
+    "cohort_retention": """
+WITH a AS (SELECT DISTINCT user_key, order_date_key // 100 AS ym FROM fact_orders
+           WHERE user_key IS NOT NULL AND order_date_key IS NOT NULL),
+c AS (SELECT user_key, min(ym) AS cohort FROM a GROUP BY user_key),
+z AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY cohort)
+SELECT CAST(c.cohort AS INTEGER) AS cohort,
+       CAST((a.ym // 100) * 12 + a.ym % 100 - ((c.cohort // 100) * 12 + c.cohort % 100) AS INTEGER) AS months_since,
+       count(DISTINCT a.user_key) AS users, any_value(z.cohort_users) AS cohort_users
+FROM a JOIN c USING (user_key) JOIN z USING (cohort) GROUP BY 1, 2
+""",
+    "basket_size_distribution": """
+WITH n AS (SELECT o.order_id, CAST(count(l.line_item_id) AS INTEGER) AS n_lines FROM core_orders_chunked o
+           LEFT JOIN core_line_items_chunked l ON l.order_id = o.order_id GROUP BY o.order_id)
+SELECT n_lines, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share FROM n GROUP BY n_lines
+""",
+    "weekend_sales_split": """
+SELECT d.year, d.is_weekend, count(*) AS lines, CAST(sum(sale_amount) AS DECIMAL(20,2)) AS sales,
+       CAST(sum(sale_amount) AS DOUBLE) / count(*) AS avg_line
+FROM fact_sales f JOIN dim_date d ON d.date_key = f.order_date_key GROUP BY d.year, d.is_weekend
+""",
+    "staff_order_handling": """
+WITH o AS (SELECT staff_key, count(*) AS orders, 100.0 * count(*) FILTER (WHERE is_delayed) / count(*) AS delayed_pct
+           FROM fact_orders GROUP BY staff_key),
+s AS (SELECT staff_key, sum(sale_amount) AS sales FROM fact_sales GROUP BY staff_key)
+SELECT o.staff_key, d.staff_id, d.job_level, o.orders, CAST(coalesce(s.sales, 0) AS DECIMAL(20,2)) AS sales, o.delayed_pct
+FROM o LEFT JOIN s ON s.staff_key IS NOT DISTINCT FROM o.staff_key LEFT JOIN dim_staff d ON d.staff_key = o.staff_key
+""",
+    "campaign_availed_uplift": """
+WITH t AS (SELECT order_id, sum(quantity * price) AS v FROM core_line_items_chunked GROUP BY order_id)
+SELECT o.campaign_id, o.availed, count(*) AS orders, avg(CAST(coalesce(t.v, 0) AS DOUBLE)) AS avg_value
+FROM core_orders_chunked o LEFT JOIN t ON t.order_id = o.order_id WHERE o.campaign_id IS NOT NULL
+GROUP BY o.campaign_id, o.availed
+""",
+    "top_products_per_month": f"""
+WITH s AS (SELECT {_YM}, product_key, CAST(sum(sale_amount) AS DECIMAL(20,2)) AS sales FROM fact_sales
+           WHERE order_date_key IS NOT NULL AND product_key IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY sales DESC, product_key) AS INTEGER) AS rank FROM s)
+SELECT r.year, r.month, r.rank, r.product_key, p.product_id, r.sales FROM r
+LEFT JOIN dim_product p ON p.product_key = r.product_key WHERE rank <= 5
+""",
+    "revenue_by_country": """
+SELECT upper(regexp_replace(u.country, '^\\s+|\\s+$', '', 'g')) AS country, count(DISTINCT f.user_key) AS users,
+       count(*) AS lines, CAST(sum(f.sale_amount) AS DECIMAL(20,2)) AS sales
+FROM fact_sales f LEFT JOIN dim_user u ON u.user_key = f.user_key GROUP BY 1
+""",
+    "line_price_deviation": """
+SELECT l.product_id, count(*) AS lines, count(*) FILTER (WHERE l.price <> p.price) AS off_price_lines,
+       min(CAST(l.price AS DOUBLE) / CAST(p.price AS DOUBLE)) AS min_ratio,
+       max(CAST(l.price AS DOUBLE) / CAST(p.price AS DOUBLE)) AS max_ratio
+FROM core_line_items_chunked l JOIN core_products p ON p.product_id = l.product_id GROUP BY l.product_id
+""",
+    "heavy_hitter_products": """
+SELECT product_key, lines FROM (SELECT product_key, count(*) AS lines, sum(count(*)) OVER () AS n
+                                FROM fact_sales GROUP BY product_key)
+WHERE product_key IS NOT NULL AND lines >= 0.01 * n
+""",
+}

@@ -83,3 +83,32 @@ def chunk_status_summary(spark: SparkSession, source: str) -> DataFrame:
     chunks = weekly_chunks(spark, source)
     status = F.when(F.col("order_count") > 0, "complete").otherwise("skipped")
     return chunk_status_summary_of(chunks.withColumn("status", status))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_DATES = """(SELECT CASE WHEN regexp_matches(substr(transaction_date, 1, 10), '^\\d{4}-\\d{2}-\\d{2}$')
+                  THEN TRY_CAST(substr(transaction_date, 1, 10) AS DATE) END AS d FROM ops_orders_raw)"""
+
+REFERENCE_SQL = {
+    "weekly_chunks": f"""
+WITH d AS (SELECT d FROM {_DATES} WHERE d IS NOT NULL),
+e AS (SELECT min(d) AS lo, max(d) AS hi FROM d),
+k AS (SELECT CAST(floor(date_diff('day', d.d, e.hi) / 7) AS INTEGER) AS k, count(*) AS n FROM d, e GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS chunk_id,
+       CAST(greatest(e.hi - (k * 7 + 6), e.lo) AS DATE) AS date_range_start, CAST(e.hi - k * 7 AS DATE) AS date_range_end,
+       n AS order_count FROM k, e
+UNION ALL SELECT 1, NULL, NULL, 0 WHERE NOT EXISTS (SELECT 1 FROM d)
+""",
+}
+REFERENCE_SQL["validate_chunks"] = f"""
+WITH c AS ({REFERENCE_SQL['weekly_chunks']}),
+d AS (SELECT d FROM {_DATES} WHERE d IS NOT NULL)
+SELECT c.chunk_id, (SELECT count(*) FROM d WHERE d.d BETWEEN c.date_range_start AND c.date_range_end) AS staged_count,
+       CASE WHEN (SELECT count(*) FROM d WHERE d.d BETWEEN c.date_range_start AND c.date_range_end) > 0
+            THEN 'staging_complete' ELSE 'skipped' END AS status FROM c
+"""
+REFERENCE_SQL["chunk_status_summary"] = f"""
+SELECT CASE WHEN order_count > 0 THEN 'complete' ELSE 'skipped' END AS status, count(*) AS chunks,
+       CAST(sum(order_count) AS BIGINT) AS orders FROM ({REFERENCE_SQL['weekly_chunks']}) GROUP BY 1
+"""

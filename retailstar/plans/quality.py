@@ -166,3 +166,47 @@ def enforce_ods_contracts(spark: SparkSession, source: str) -> DataFrame:
         out.append(bad.select(F.lit(name).alias("table_name"), F.col(key).alias("key"),
                               F.lit("rejected").alias("status"), "reject_reason"))
     return _union(out)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+def _reference_sql():
+    from retailstar.functions import duckdb_sql as Q
+
+    def ref(label, table, col, target, key):
+        return (f"SELECT '{label}' AS reference, count(*) FILTER (WHERE r.{col} IS NULL) AS null_refs, "
+                f"count(*) FILTER (WHERE r.{col} IS NOT NULL AND r.{col} NOT IN "
+                f"(SELECT {Q.strip(key)} FROM {target} WHERE {key} IS NOT NULL)) AS orphan_refs FROM {table} r")
+
+    orphans = "\nUNION ALL ".join([
+        ref("orders.user_id", "core_orders_chunked", "user_id", "core_users", "user_id"),
+        ref("orders.merchant_id", "core_orders_chunked", "merchant_id", "core_merchants", "merchant_id"),
+        ref("orders.staff_id", "core_orders_chunked", "staff_id", "core_staff", "staff_id"),
+        ref("orders.campaign_id", "core_orders_chunked", "campaign_id", "core_campaigns", "campaign_id"),
+        ref("line_items.product_id", "core_line_items_chunked", "product_id", "core_products", "product_id"),
+        ref("line_items.order_id", "core_line_items_chunked", "order_id", "core_orders_chunked", "order_id"),
+    ])
+    lag = f"""
+SELECT CAST(year(_ingested_at) AS INTEGER) AS year, CAST(month(_ingested_at) AS INTEGER) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE lag > 7) AS late_rows, CAST(max(lag) AS INTEGER) AS max_lag_days,
+       CAST(avg(lag) AS DOUBLE) AS avg_lag_days
+FROM (SELECT _ingested_at, date_diff('day', {Q.iso_prefix('transaction_date')}, CAST(_ingested_at AS DATE)) AS lag
+      FROM ops_orders_raw) WHERE lag IS NOT NULL GROUP BY 1, 2
+"""
+    keys = f"""
+SELECT order_id, row_number() OVER (ORDER BY order_id) AS surrogate_key FROM (
+  SELECT DISTINCT {Q.strip('order_id')} AS order_id FROM ops_orders_raw WHERE NOT {Q.blank_or_nan('order_id')})
+"""
+    rejects = """
+SELECT 'core_products' AS target, (SELECT count(*) FROM biz_products_raw) AS staged_rows, (SELECT count(*) FROM core_products) AS loaded_rows
+UNION ALL SELECT 'core_campaigns', (SELECT count(*) FROM mkt_campaigns_raw), (SELECT count(*) FROM core_campaigns)
+UNION ALL SELECT 'core_users', (SELECT count(*) FROM cust_user_profiles_raw), (SELECT count(*) FROM core_users)
+UNION ALL SELECT 'core_orders', (SELECT count(*) FROM ops_orders_raw), (SELECT count(*) FROM core_orders_chunked)
+UNION ALL SELECT 'core_line_items', (SELECT count(*) FROM ops_order_item_prices_raw), (SELECT count(*) FROM core_line_items_chunked)
+"""
+    rejects = f"SELECT target, staged_rows, loaded_rows, staged_rows - loaded_rows AS dropped_rows FROM ({rejects})"
+    return {"orphan_reference_report": orphans, "late_arrival_lag": lag, "dense_surrogate_keys": keys,
+            "reject_summary": rejects}
+
+
+REFERENCE_SQL = _reference_sql()
