@@ -59,7 +59,8 @@ def insert_if_absent(new: DataFrame, existing: DataFrame | None, keys: Sequence[
     keys = [keys] if isinstance(keys, str) else list(keys)
     if existing is None:
         return new
-    return new.join(existing.select(*keys).distinct(), keys, "left_anti")
+    # A join on column names moves the keys first; keep the input's order.
+    return new.join(existing.select(*keys).distinct(), keys, "left_anti").select(*new.columns)
 
 
 @dataclass

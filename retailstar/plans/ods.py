@@ -153,17 +153,13 @@ def _null_id(c: str):
     return T.null_if_in(T.strip_text(c), CHUNKED_ID_PLACEHOLDERS, ignore_case=True)
 
 
-def core_orders_chunked(orders: DataFrame, delays: DataFrame, merchants: DataFrame,
-                        campaigns: DataFrame) -> DataFrame:
-    """One enriched row per stripped order ID, by the weekly loader's rules.
+def enrich_orders_chunked(best: DataFrame, delays: DataFrame, merchants: DataFrame,
+                          campaigns: DataFrame) -> DataFrame:
+    """Typed order rows from one chosen raw row per order (``_sid`` = stripped ID).
 
-    Per stripped ID the row with the greatest transaction-date text wins
-    (ties by smallest ``_row``); side rows match its raw ID, first row each.
+    Side rows match the chosen row's raw ``order_id``; each side's first
+    matching row (smallest ``_row``) is used.
     """
-    o = chunked_order_rows(orders).select("order_id", "user_id", "estimated_arrival",
-                                          "transaction_date", "_row") \
-        .withColumn("_sid", T.strip_text("order_id"))
-    best = dedupe_latest(o, "_sid", "transaction_date")
     d = _first_side(delays, ["delay_in_days"])
     m = _first_side(merchants, ["merchant_id", "staff_id"])
     c = _first_side(campaigns, ["campaign_id", "availed"])
@@ -187,6 +183,20 @@ def core_orders_chunked(orders: DataFrame, delays: DataFrame, merchants: DataFra
     return df.select(*ORDER_COLUMNS)
 
 
+def core_orders_chunked(orders: DataFrame, delays: DataFrame, merchants: DataFrame,
+                        campaigns: DataFrame) -> DataFrame:
+    """One enriched row per stripped order ID, by the weekly loader's rules.
+
+    Per stripped ID the row with the greatest transaction-date text wins
+    (ties by smallest ``_row``); side rows match its raw ID, first row each.
+    """
+    o = chunked_order_rows(orders).select("order_id", "user_id", "estimated_arrival",
+                                          "transaction_date", "_row") \
+        .withColumn("_sid", T.strip_text("order_id"))
+    best = dedupe_latest(o, "_sid", "transaction_date")
+    return enrich_orders_chunked(best, delays, merchants, campaigns)
+
+
 def core_orders_batch(orders: DataFrame, delays: DataFrame, merchants: DataFrame,
                       campaigns: DataFrame) -> DataFrame:
     """One enriched row per order ID by the bulk loader's rules.

@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(name, modification time, length) of the entries directly under ``path``."""
     fs, p = _hadoop_fs(spark, path)
@@ -82,6 +87,9 @@ class TableStore:
         stored = self.read_or_none(name)
         if stored is not None:
             stored = stored.filter(F.col(BATCH_COLUMN) < batch_id)
-        new = insert_if_absent(df, stored, keys).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        new.write.mode("overwrite").partitionBy(BATCH_COLUMN) \
-            .option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        new = insert_if_absent(df, stored, keys)
+        if BATCH_COLUMN in new.columns:
+            new = new.drop(BATCH_COLUMN)
+        # The partition folder is written on its own, so overwriting it never
+        # touches the partitions it was computed from.
+        new.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")

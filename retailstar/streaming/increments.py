@@ -1,0 +1,81 @@
+"""Increment rules of the order loader, stated by load time.
+
+A stream may deliver many increments (distinct ``_ingested_at`` values) in
+one micro-batch. These functions give every row the outcome it has when the
+increments are applied one at a time in load order: an order is stored from
+the order rows of the first increment in which it qualifies, joined with the
+side rows seen up to that increment; a stored order or line item never
+changes. Because the rules depend only on load times, the result is the same
+however the increments are grouped into micro-batches, and a replayed
+micro-batch reproduces its own rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from retailstar.functions import parse as P
+from retailstar.functions import text as T
+from retailstar.operators.dedupe import dedupe_first, dedupe_latest
+from retailstar.operators.numbering import number_within
+from retailstar.plans import ods
+
+
+def orders_by_load_time(orders: DataFrame, delays: DataFrame, merchants: DataFrame,
+                        campaigns: DataFrame) -> DataFrame:
+    """Orders as the increments would store them, with ``_stored_at`` (their increment).
+
+    Per stripped ID the increment is the earliest load time of a qualifying
+    row; among that increment's rows the greatest transaction-date text wins;
+    side rows count only if they were loaded no later than that increment.
+    """
+    q = ods.chunked_order_rows(orders).select("order_id", "user_id", "estimated_arrival", "transaction_date",
+                                              "_row", "_ingested_at") \
+        .withColumn("_sid", T.strip_text("order_id"))
+    first = q.groupBy("_sid").agg(F.min("_ingested_at").alias("_stored_at"))
+    cand = q.join(first, "_sid").filter(F.col("_ingested_at") == F.col("_stored_at")).drop("_ingested_at")
+    best = dedupe_latest(cand, "_sid", "transaction_date")
+    when = best.select("order_id", "_stored_at")
+
+    def seen(side: DataFrame, cols: list[str]) -> DataFrame:
+        return side.select("order_id", *cols, "_row", "_ingested_at").join(when, "order_id") \
+            .filter(F.col("_ingested_at") <= F.col("_stored_at")).select("order_id", *cols, "_row")
+
+    out = ods.enrich_orders_chunked(best.drop("_stored_at"), seen(delays, ["delay_in_days"]),
+                                    seen(merchants, ["merchant_id", "staff_id"]),
+                                    seen(campaigns, ["campaign_id", "availed"]))
+    stored = best.select(F.col("_sid").alias("order_id"), "_stored_at")
+    return out.join(stored, "order_id")
+
+
+def lines_by_load_time(prices: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Line items as the increments would store them, with ``_stored_at``.
+
+    Ranks only grow with load time, so a row's rank never changes once seen.
+    A line appears at the later of its price row's and its order's first
+    qualifying increment; it takes the product row of equal rank only if that
+    row was loaded by then. Among equal line IDs the earliest increment, then
+    the smallest ``_row``, wins.
+    """
+    k = ods.chunked_order_rows(orders).groupBy("order_id").agg(F.min("_ingested_at").alias("_ko"))
+    p = prices.join(k.select("order_id"), "order_id", "left_semi") \
+        .select("order_id", "price", "quantity", "_ingested_at", "_row")
+    r = products.join(k.select("order_id"), "order_id", "left_semi") \
+        .select("order_id", "product_id", "_ingested_at", "_row")
+    p = number_within(p, "order_id", [F.col("_ingested_at"), F.col("price").asc_nulls_last(), F.col("_row")], "_n")
+    r = number_within(r, "order_id", [F.col("_ingested_at"), F.col("product_id").asc_nulls_last(), F.col("_row")], "_n")
+    lines = p.join(k, "order_id").withColumn("_stored_at", F.greatest("_ingested_at", "_ko"))
+    lines = lines.join(r.select("order_id", "_n", "product_id", F.col("_ingested_at").alias("_tr")),
+                       ["order_id", "_n"], "left") \
+        .withColumn("product_id", F.when(F.col("_tr") <= F.col("_stored_at"), F.col("product_id")))
+    sid = T.strip_text("order_id")
+    lines = lines.select(
+        F.concat(sid, F.lit("_item_"), (F.col("_n") - 1).cast("string")).alias("line_item_id"),
+        sid.alias("order_id"),
+        T.null_if_in(T.strip_text("product_id"), ods.CHUNKED_PRODUCT_PLACEHOLDERS).alias("product_id"),
+        P.parse_quantity_lenient("quantity").alias("quantity"),
+        P.parse_money("price").alias("price"), "_row", "_stored_at")
+    lines = lines.filter(F.col("price").isNotNull() & (F.col("price") > 0)).withColumn("price", P.to_money("price"))
+    return dedupe_first(lines, "line_item_id", order=F.struct("_stored_at", "_row")) \
+        .select(*ods.LINE_COLUMNS, "_stored_at")
