@@ -55,15 +55,25 @@ def weekly_chunks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def validate_chunks_of(orders: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Recount each range from the staged rows; mark it ready or skipped."""
+    """Recount each range from the staged rows; mark it ready or skipped.
+
+    A dated row belongs to the range whose week bucket (days back from the
+    latest range end, divided by 7) it falls in, so the recount is an
+    equi-join on that bucket.
+    """
     dates = order_dates(orders)
-    small = F.broadcast(chunks.select("chunk_id", "date_range_start", "date_range_end"))
-    # Ranges do not overlap, so each dated row falls in at most one range.
-    hits = dates.groupBy("d").agg(F.count(F.lit(1)).alias("n")) \
-        .join(small, F.col("d").between(F.col("date_range_start"), F.col("date_range_end"))) \
-        .groupBy("chunk_id").agg(F.sum("n").alias("staged_count"))
-    out = chunks.select("chunk_id").join(hits, "chunk_id", "left") \
-        .withColumn("staged_count", F.coalesce("staged_count", F.lit(0)).cast("bigint"))
+    hi = chunks.agg(F.max("date_range_end")).first()[0]
+    if hi is None:
+        return chunks.select("chunk_id", F.lit(0).cast("bigint").alias("staged_count"),
+                             F.lit("skipped").alias("status"))
+
+    def bucket(c):
+        return F.floor(F.datediff(F.lit(hi), c) / CHUNK_DAYS).cast("int")
+
+    counts = dates.groupBy(bucket(F.col("d")).alias("k")).agg(F.count(F.lit(1)).alias("staged_count"))
+    ranges = chunks.select("chunk_id", bucket(F.col("date_range_end")).alias("k"))
+    out = ranges.join(counts, "k", "left") \
+        .select("chunk_id", F.coalesce("staged_count", F.lit(0)).cast("bigint").alias("staged_count"))
     return out.withColumn("status", F.when(F.col("staged_count") > 0, "staging_complete").otherwise("skipped"))
 
 

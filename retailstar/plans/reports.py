@@ -225,88 +225,9 @@ def campaign_revenue_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def build_warehouse_report(spark: SparkSession, source: str) -> DataFrame:
     """Run the whole load in one call; one row per table built, with its size and location."""
-    from retailstar.plans.warehouse import build_warehouse, Warehouse as _W
-    tables = build_warehouse(spark, source)
-    counts = row_counts(tables, _layer)
-    store_root = next((df.inputFiles()[0].rsplit("/", 2)[0] for n, df in tables.items()
-                       if n.startswith("fact_") and df.inputFiles()), None)
+    from retailstar.plans.warehouse import build_warehouse
+    from retailstar.session import scratch_path
+    out = scratch_path(spark, "warehouse-build")
+    counts = row_counts(build_warehouse(spark, source, out), _layer)
     return counts.withColumn("location", F.when(F.col("layer") != "staging",
-                                                F.concat(F.lit(f"{store_root}/"), F.col("table_name"))))
-
-
-# --------------------------------------------------------------------------- reference SQL
-
-def _pct_sql(part: str, whole: str) -> str:
-    return f"CASE WHEN {whole} > 0 THEN 100.0 * {part} / {whole} END"
-
-
-REFERENCE_SQL = {
-    "campaign_revenue_summary": """
-SELECT f.campaign_key, d.campaign_id, d.campaign_name, count(*) AS orders,
-       CAST(sum(f.order_total_amount) AS DECIMAL(20,2)) AS gross_amount,
-       CAST(sum(f.order_discount_amount) AS DECIMAL(20,2)) AS discount_amount,
-       CAST(sum(f.order_net_amount) AS DECIMAL(20,2)) AS net_amount
-FROM fact_campaign_response f LEFT JOIN dim_campaign d ON d.campaign_key = f.campaign_key
-GROUP BY f.campaign_key, d.campaign_id, d.campaign_name
-""",
-    "profile_core_products": """
-SELECT count(*) AS products, count(DISTINCT product_type) AS product_types, min(price) AS min_price,
-       max(price) AS max_price, CAST(avg(price) AS DOUBLE) AS avg_price FROM core_products
-""",
-    "profile_core_campaigns": """
-SELECT count(*) AS campaigns, min(discount) AS min_discount, max(discount) AS max_discount,
-       CAST(avg(discount) AS DOUBLE) AS avg_discount FROM core_campaigns
-""",
-    "profile_core_orders": f"""
-SELECT count(*) AS orders, count(DISTINCT user_id) AS users, min(transaction_date) AS first_order,
-       max(transaction_date) AS last_order, count(*) FILTER (WHERE is_delayed) AS delayed_orders,
-       {_pct_sql('count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS delayed_pct,
-       CAST(avg(delay_in_days) AS DOUBLE) AS avg_delay FROM core_orders_chunked
-""",
-    "profile_core_line_items": """
-SELECT count(*) AS line_items, CAST(sum(quantity) AS BIGINT) AS total_quantity,
-       CAST(avg(price) AS DOUBLE) AS avg_price, min(price) AS min_price, max(price) AS max_price
-FROM core_line_items_chunked
-""",
-    "profile_dim_user": "SELECT count(*) AS users, count(DISTINCT city) AS cities, min(user_key) AS min_key, max(user_key) AS max_key FROM dim_user",
-    "profile_dim_product": """
-SELECT count(*) AS products, count(DISTINCT product_type) AS product_types, CAST(avg(price) AS DOUBLE) AS avg_price,
-       min(price) AS min_price, max(price) AS max_price, min(product_key) AS min_key, max(product_key) AS max_key
-FROM dim_product
-""",
-    "profile_dim_merchant": "SELECT count(*) AS merchants, count(DISTINCT country) AS countries, min(merchant_key) AS min_key, max(merchant_key) AS max_key FROM dim_merchant",
-    "profile_dim_staff": "SELECT count(*) AS staff, count(DISTINCT job_level) AS job_levels, min(staff_key) AS min_key, max(staff_key) AS max_key FROM dim_staff",
-    "profile_dim_campaign": "SELECT count(*) AS campaigns, CAST(avg(discount) AS DOUBLE) AS avg_discount, min(campaign_key) AS min_key, max(campaign_key) AS max_key FROM dim_campaign",
-    "profile_fact_orders": f"""
-SELECT count(*) AS orders, count(*) FILTER (WHERE is_delayed) AS delayed,
-       {_pct_sql('count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS delayed_pct,
-       CAST(avg(delay_in_days) AS DOUBLE) AS avg_delay, CAST(max(delay_in_days) AS INTEGER) AS max_delay
-FROM fact_orders
-""",
-    "profile_fact_sales": """
-SELECT count(*) AS lines, count(DISTINCT order_id) AS orders, CAST(sum(quantity_sold) AS BIGINT) AS total_quantity,
-       CAST(sum(sale_amount) AS DECIMAL(20,2)) AS total_sales, CAST(avg(unit_price) AS DOUBLE) AS avg_unit_price
-FROM fact_sales
-""",
-    "profile_fact_campaign_response": """
-SELECT count(*) AS responses, count(DISTINCT campaign_key) AS campaigns,
-       CAST(sum(order_total_amount) AS DECIMAL(20,2)) AS gross, CAST(sum(order_discount_amount) AS DECIMAL(20,2)) AS discount,
-       CAST(sum(order_net_amount) AS DECIMAL(20,2)) AS net FROM fact_campaign_response
-""",
-    "top_product_types": """
-SELECT CAST(row_number() OVER (ORDER BY products DESC, product_type ASC NULLS LAST) AS INTEGER) AS rank, product_type, products
-FROM (SELECT product_type, count(*) AS products FROM dim_product GROUP BY product_type)
-ORDER BY products DESC, product_type ASC NULLS LAST LIMIT 10
-""",
-    "sample_dimension_rows": "SELECT * FROM dim_product ORDER BY product_key LIMIT 10",
-    "layer_counts": """
-SELECT 'staging_orders' AS label, count(*) AS count FROM ops_orders_raw
-UNION ALL SELECT 'ods_orders', count(*) FROM core_orders_chunked
-UNION ALL SELECT 'sales_facts', count(*) FROM fact_sales
-""",
-    "order_date_extent": """
-SELECT min(d) AS min_date, max(d) AS max_date, count(d) AS valid_rows FROM (
-  SELECT CASE WHEN regexp_matches(substr(transaction_date, 1, 10), '^\\d{4}-\\d{2}-\\d{2}$')
-              THEN TRY_CAST(substr(transaction_date, 1, 10) AS DATE) END AS d FROM ops_orders_raw)
-""",
-}
+                                                F.concat(F.lit(f"{out}/"), F.col("table_name"))))

@@ -82,7 +82,7 @@ class Warehouse:
             df = builder(self)
             # Written once and read back: downstream tables start from storage,
             # not from a recomputation of this table's lineage.
-            self._tables[name] = df if name == "dim_date" else self.store.refresh(df, name)
+            self._tables[name] = self.store.refresh(df, name)
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
