@@ -60,23 +60,43 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column] | str, ke
     return numbered
 
 
+# A group with more rows than this is numbered by the split path below
+# instead of in one window task.
+HOT_GROUP_ROWS = 2_000_000
+
+
 def number_within(df: DataFrame, group: Sequence[str] | str, order: Sequence[str | Column],
-                  out: str, start: int = 1) -> DataFrame:
+                  out: str, start: int = 1, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``out`` numbering rows ``start, ...`` inside each ``group`` by ``order``.
 
-    The equivalent of ``row_number() OVER (PARTITION BY group ORDER BY order)``
-    that does not put a hot group in one task: rows are numbered globally by
-    (group, order) with :func:`assign_surrogate_keys`, and each group's first
-    number comes from a partial aggregation, then a join that AQE can split
-    when a group is skewed. Rows with a NULL group value are numbered too.
+    The same numbers as ``row_number() OVER (PARTITION BY group ORDER BY
+    order)``, without putting a hot group in one task. One aggregation finds
+    the groups with more than ``hot_rows`` rows (at most ``N / hot_rows`` of
+    them, so the list is small). Other groups are numbered by an ordinary
+    window. Hot groups are numbered globally by (group, order) with
+    :func:`assign_surrogate_keys`, which splits them over many tasks, and
+    each group's first number is subtracted. NULL group values form a group.
     """
     group = [group] if isinstance(group, str) else list(group)
     cols = df.columns
-    numbered = assign_surrogate_keys(df, [*group, *order], "_nb_g")
+    hot = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_nb_n")).filter(F.col("_nb_n") > hot_rows) \
+        .select(*group).collect()
+    window = Window.partitionBy(*group).orderBy(*_sort_cols(order))
+    if not hot:
+        return df.withColumn(out, (F.row_number().over(window) + F.lit(start - 1)).cast("int"))
+    schema = df.select(*group).schema
     alias = {g: f"_nb_k{i}" for i, g in enumerate(group)}
+    hot_keys = df.sparkSession.createDataFrame(hot, schema) \
+        .select(*[F.col(g).alias(a) for g, a in alias.items()]).withColumn("_nb_hot", F.lit(True))
+    cond = [F.col(g).eqNullSafe(F.col(a)) for g, a in alias.items()]
+    # At most N / hot_rows keys: a bounded table, safe to broadcast.
+    marked = df.join(F.broadcast(hot_keys), cond, "left").drop(*alias.values())
+    cold = marked.filter(F.col("_nb_hot").isNull()).select(*cols) \
+        .withColumn(out, (F.row_number().over(window) + F.lit(start - 1)).cast("int"))
+    numbered = assign_surrogate_keys(marked.filter(F.col("_nb_hot").isNotNull()).select(*cols),
+                                     [*group, *order], "_nb_g")
     firsts = numbered.groupBy(*[F.col(g).alias(a) for g, a in alias.items()]) \
         .agg(F.min("_nb_g").alias("_nb_g0"))
-    cond = [F.col(g).eqNullSafe(F.col(a)) for g, a in alias.items()]
-    joined = numbered.join(firsts, cond, "inner")
-    return joined.select(*cols,
-                         (F.col("_nb_g") - F.col("_nb_g0") + F.lit(start)).cast("int").alias(out))
+    split = numbered.join(F.broadcast(firsts), cond, "inner") \
+        .select(*cols, (F.col("_nb_g") - F.col("_nb_g0") + F.lit(start)).cast("int").alias(out))
+    return cold.unionByName(split)

@@ -24,6 +24,10 @@ DIMENSIONS = ["dim_user", "dim_product", "dim_merchant", "dim_staff", "dim_campa
 FACTS = ["fact_orders", "fact_sales", "fact_campaign_response"]
 PROFILES = ("chunked", "batch")
 
+# Dimensions that keep their stored rows when a reload finds no input rows
+# (the product dimension instead refuses to load an empty catalog).
+KEEP_WHEN_EMPTY = {"dim_user", "dim_merchant", "dim_staff", "dim_campaign"}
+
 _SHARED: dict[tuple, "Warehouse"] = {}
 
 
@@ -82,7 +86,7 @@ class Warehouse:
             df = builder(self)
             # Written once and read back: downstream tables start from storage,
             # not from a recomputation of this table's lineage.
-            self._tables[name] = self.store.refresh(df, name)
+            self._tables[name] = self.store.refresh(df, name, keep_if_empty=name in KEEP_WHEN_EMPTY)
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:

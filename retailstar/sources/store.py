@@ -62,8 +62,14 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
-    def refresh(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace the table's contents and return the stored table."""
+    def refresh(self, df: DataFrame, name: str, keep_if_empty: bool = False) -> DataFrame:
+        """Replace the table's contents and return the stored table.
+
+        With ``keep_if_empty``, an empty input leaves a stored table as it is,
+        so a missing feed does not wipe a dimension.
+        """
+        if keep_if_empty and self.exists(name) and df.isEmpty():
+            return self.read(name)
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 

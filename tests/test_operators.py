@@ -40,10 +40,14 @@ def test_surrogate_keys_continue_from_start(spark):
 def test_number_within_equals_window(spark):
     df = spark.createDataFrame(_rows(), "g string, v string, _row long")
     order = [F.col("v").asc_nulls_last(), F.col("_row")]
-    ours = {r["_row"]: r["n"] for r in number_within(df, "g", order, "n").collect()}
     w = Window.partitionBy("g").orderBy(*order)
     brute = {r["_row"]: r["n"] for r in df.withColumn("n", F.row_number().over(w)).collect()}
-    assert ours == brute
+    # A low budget sends the hot group (a third of the rows) through the split path.
+    for budget in (50, 10_000):
+        ours = {r["_row"]: r["n"] for r in number_within(df, "g", order, "n", hot_rows=budget).collect()}
+        assert ours == brute
+    zero = {r["_row"]: r["n"] for r in number_within(df, "g", order, "n", start=0, hot_rows=50).collect()}
+    assert zero == {k: v - 1 for k, v in brute.items()}
 
 
 def test_dedupe_first_and_latest(spark):

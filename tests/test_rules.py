@@ -82,3 +82,22 @@ def test_weekly_ranges_count_back_from_latest(spark):
 def test_weekly_ranges_without_dates(spark):
     orders = staged(spark, "ops_orders_raw", [{"order_id": "O1", "transaction_date": "soon"}])
     assert [tuple(r) for r in chunks.weekly_chunks_of(orders).collect()] == [(1, None, None, 0)]
+
+
+def test_empty_feed_keeps_stored_dimension(spark):
+    from retailstar.session import scratch_path
+    from retailstar.sources.store import TableStore
+    store = TableStore(spark, scratch_path(spark, "keep-dimension"))
+    full = one_order(spark)
+    Warehouse(spark, staging=full, store=store)["dim_campaign"]
+    empty = dict(full, mkt_campaigns_raw=staged(spark, "mkt_campaigns_raw", []))
+    kept = Warehouse(spark, staging=empty, store=store)["dim_campaign"]
+    assert [r["campaign_id"] for r in kept.collect()] == ["C1"]
+
+
+def test_empty_catalog_refuses_product_dimension(spark):
+    import pytest
+    from retailstar.plans.star import EmptyInputError
+    empty = dict(one_order(spark), biz_products_raw=staged(spark, "biz_products_raw", []))
+    with pytest.raises(EmptyInputError):
+        Warehouse(spark, staging=empty)["dim_product"]
