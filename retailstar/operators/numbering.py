@@ -1,7 +1,8 @@
 """Gap-free numbering at scale: surrogate keys and positions within a group.
 
-A global ``row_number()`` without ``partitionBy`` runs in a single task. We
-instead range-partition on the ordering columns, sort inside each partition
+A global ``row_number()`` without ``partitionBy`` runs in a single task, so
+it is used only after counting shows the input is small. Larger inputs are
+range-partitioned on the ordering columns, sort inside each partition
 and write the result to the reliable checkpoint folder. After that the data
 is fixed: the partition index and each row's position inside its partition
 (``monotonically_increasing_id`` keeps the position in its lower 33 bits) are
@@ -28,19 +29,32 @@ def _sort_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+# Up to this many rows, keys come from one ordered window: the input's size
+# has been counted, so the single task is bounded.
+SMALL_INPUT_ROWS = 1_000_000
+
+
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column] | str, key: str,
-                          start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+                          start: int | Column = 1, partitions: int | None = None,
+                          small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add ``key`` numbering rows ``start, start+1, ...`` in ascending ``order``.
 
-    Ties in ``order`` get distinct consecutive keys. An increment passes
-    ``start = current maximum + 1`` so existing keys never move. The key is
-    the first column of the result.
+    Ties in ``order`` get distinct consecutive keys; give a unique order for
+    keys that are stable across reruns. An increment passes ``start = current
+    maximum + 1`` so existing keys never move. The key is the first column of
+    the result. Inputs of at most ``small_rows`` rows (counted first) are
+    numbered by one window; larger ones by range partitions (see module doc).
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     order = [order] if isinstance(order, (str, Column)) else list(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
+    base = start if isinstance(start, Column) else F.lit(start)
+    if partitions is None and df.count() <= small_rows:
+        # Bounded by the count above, so a window without partitioning is safe.
+        rank = F.row_number().over(Window.orderBy(*_sort_cols(order)))
+        return df.select((base.cast("long") + rank - 1).alias(key), *cols)
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *_sort_cols(order)).sortWithinPartitions(*_sort_cols(order))
     # Persist first so that writing the checkpoint does not compute the input twice.
     ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -54,7 +68,6 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column] | str, ke
         Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias(_OFF)) \
         .fillna(0, subset=[_OFF])
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    base = start if isinstance(start, Column) else F.lit(start)
     numbered = tagged.join(F.broadcast(offsets), _PID, "left") \
         .select((base.cast("long") + F.col(_OFF) + local).alias(key), *cols)
     return numbered

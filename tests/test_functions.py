@@ -36,6 +36,7 @@ def test_strip_removes_unicode_spaces(spark):
 
 
 def test_card_token(spark):
+    # A made-up card number (the well-known test number), not a real card.
     token = one(spark, T.tokenize_card("v"), "4111111111111111")
     assert token == "9bbef19476623ca56c17da75fd57734dbf82530686043a6e491c6d71befe8f6e"
     assert one(spark, T.tokenize_card("v"), "nan") is None

@@ -24,8 +24,9 @@ def _rows(n=500, hot_share=0.34, seed=7):
 
 def test_surrogate_keys_dense_and_ordered(spark):
     df = spark.createDataFrame([(f"id{i:05d}",) for i in random.Random(1).sample(range(10000), 777)], "id string")
-    for parts in (1, 3, 16):
-        keyed = assign_surrogate_keys(df.repartition(parts), ["id"], "k", partitions=parts).collect()
+    for parts, small in ((1, 0), (3, 0), (16, 0), (4, 10_000)):
+        keyed = assign_surrogate_keys(df.repartition(parts), ["id"], "k", partitions=parts if not small else None,
+                                      small_rows=small).collect()
         ids = [r["id"] for r in sorted(keyed, key=lambda r: r["k"])]
         assert [r["k"] for r in sorted(keyed, key=lambda r: r["k"])] == list(range(1, 778))
         assert ids == sorted(ids)
