@@ -117,19 +117,26 @@ FACT_SALES_COLUMNS = ["sales_key", "order_id", "line_item_id", "order_date_key",
 
 def sales_rows(lines: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame,
                merchants: DataFrame, staff: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Sales facts without the surrogate ``sales_key``: lines of stored orders only."""
-    o = orders.select("order_id", "transaction_date", "user_id", "merchant_id", "staff_id", "campaign_id")
+    """Sales facts without the surrogate ``sales_key``: lines of stored orders only.
+
+    The user, merchant, staff and campaign keys belong to the order, so they
+    are resolved on the orders (fewer rows than lines) before the one join
+    with the lines; only the product key is looked up per line.
+    """
+    o = orders.select("order_id", _calendar_key("transaction_date").alias("order_date_key"),
+                      "user_id", "merchant_id", "staff_id", "campaign_id")
+    o = lookup_surrogate(o, users, "user_id", "user_key")
+    o = lookup_surrogate(o, merchants, "merchant_id", "merchant_key")
+    o = lookup_surrogate(o, staff, "staff_id", "staff_key")
+    o = lookup_surrogate(o, campaigns, "campaign_id", "campaign_key")
+    o = o.select("order_id", "order_date_key", "user_key", "merchant_key", "staff_key", "campaign_key")
     f = lines.join(o, "order_id", "inner").select(
-        "order_id", "line_item_id", "product_id", "user_id", "merchant_id", "staff_id", "campaign_id",
-        _calendar_key("transaction_date").alias("order_date_key"),
+        "order_id", "line_item_id", "product_id", "order_date_key", "user_key", "merchant_key", "staff_key",
+        "campaign_key",
         F.col("quantity").alias("quantity_sold"),
         F.col("price").alias("unit_price"),
         P.to_money(F.coalesce("quantity", F.lit(0)) * F.coalesce("price", F.lit(0))).alias("sale_amount"))
-    f = lookup_surrogate(f, users, "user_id", "user_key")
     f = lookup_surrogate(f, products, "product_id", "product_key")
-    f = lookup_surrogate(f, merchants, "merchant_id", "merchant_key")
-    f = lookup_surrogate(f, staff, "staff_id", "staff_key")
-    f = lookup_surrogate(f, campaigns, "campaign_id", "campaign_key")
     return f.select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"])
 
 
