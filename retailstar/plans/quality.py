@@ -210,3 +210,48 @@ UNION ALL SELECT 'core_line_items', (SELECT count(*) FROM ops_order_item_prices_
 
 
 REFERENCE_SQL = _reference_sql()
+
+
+def rejected_line_items_batch(spark: SparkSession, source: str) -> DataFrame:
+    """Bulk-loader line items rejected because their order is not in the operational store."""
+    w = Warehouse.shared(spark, source, profile="batch")
+    return ods.rejected_line_items_batch(w["ops_order_item_prices_raw"], w["ops_order_item_products_raw"],
+                                         w["core_orders"])
+
+
+def unpaired_line_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose price rows and product rows do not pair one to one.
+
+    Counted per raw order ID of the orders the weekly loader stages: price
+    rows left without a product (their line has no product) and spare product
+    rows (dropped). The size of this table bounds the error of pairing rows
+    by rank.
+    """
+    w = Warehouse.shared(spark, source)
+    staged = ods.chunked_order_rows(w["ops_orders_raw"]).select("order_id").distinct()
+    prices = w["ops_order_item_prices_raw"].join(staged, "order_id", "left_semi") \
+        .groupBy("order_id").agg(F.count(F.lit(1)).alias("price_rows"))
+    products = w["ops_order_item_products_raw"].join(staged, "order_id", "left_semi") \
+        .groupBy("order_id").agg(F.count(F.lit(1)).alias("product_rows"))
+    both = prices.join(products, "order_id", "full") \
+        .fillna(0, subset=["price_rows", "product_rows"])
+    return both.filter(F.col("price_rows") != F.col("product_rows")).select(
+        "order_id", "price_rows", "product_rows",
+        F.greatest(F.col("price_rows") - F.col("product_rows"), F.lit(0)).alias("prices_without_product"),
+        F.greatest(F.col("product_rows") - F.col("price_rows"), F.lit(0)).alias("spare_products"))
+
+
+JOBS = JOBS + ["rejected_line_items_batch", "unpaired_line_rows"]
+
+REFERENCE_SQL["unpaired_line_rows"] = f"""
+WITH q AS (SELECT DISTINCT order_id FROM ops_orders_raw WHERE order_id IS NOT NULL AND order_id <> ''
+           AND transaction_date IS NOT NULL AND transaction_date <> ''
+           AND CASE WHEN regexp_matches(substr(transaction_date, 1, 10), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                    THEN TRY_CAST(substr(transaction_date, 1, 10) AS DATE) END IS NOT NULL),
+p AS (SELECT order_id, count(*) AS n FROM ops_order_item_prices_raw WHERE order_id IN (SELECT order_id FROM q) GROUP BY 1),
+r AS (SELECT order_id, count(*) AS n FROM ops_order_item_products_raw WHERE order_id IN (SELECT order_id FROM q) GROUP BY 1)
+SELECT coalesce(p.order_id, r.order_id) AS order_id, coalesce(p.n, 0) AS price_rows, coalesce(r.n, 0) AS product_rows,
+       greatest(coalesce(p.n, 0) - coalesce(r.n, 0), 0) AS prices_without_product,
+       greatest(coalesce(r.n, 0) - coalesce(p.n, 0), 0) AS spare_products
+FROM p FULL JOIN r ON r.order_id = p.order_id WHERE coalesce(p.n, 0) <> coalesce(r.n, 0)
+"""
