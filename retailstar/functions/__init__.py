@@ -1,0 +1 @@
+"""Column expressions that clean and parse the departments' text values."""

@@ -1,0 +1 @@
+"""Relational building blocks: deduplication, dense numbering, lookups, contracts."""

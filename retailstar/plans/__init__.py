@@ -1,0 +1 @@
+"""Table builders, reports and analytics: from staging to the star schema."""

@@ -1,0 +1 @@
+"""Staging schemas, department file readers, routing and table storage."""

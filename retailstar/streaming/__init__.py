@@ -1,0 +1 @@
+"""Incremental loads: Structured Streaming order and staging loaders, backfill, replay."""
