@@ -88,7 +88,7 @@ def core_merchants(raw: DataFrame) -> DataFrame:
 
 
 def core_staff(raw: DataFrame) -> DataFrame:
-    """As :func:`core_merchants`, with the job level title-cased."""
+    """First row per raw staff ID, without NULL IDs; creation date typed, job level title-cased."""
     df = dedupe_first(raw.select("staff_id", "name", "job_level", "street", "city", "state",
                                  "country", "contact_number", "creation_date", "_row"), "staff_id")
     df = df.filter(F.col("staff_id").isNotNull()) \
@@ -293,7 +293,7 @@ def batch_line_candidates(prices: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def core_line_items_batch(prices: DataFrame, products: DataFrame, orders_batch: DataFrame) -> DataFrame:
-    """Bulk-loader line items whose order exists in ``orders_batch``.
+    """Bulk-loader line items whose order exists in the bulk-loader orders.
 
     Price rows need a positive price and quantity; product rows a product ID
     other than ``nan``. Each side is numbered from 0 in ``_row`` order per

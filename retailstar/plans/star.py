@@ -52,16 +52,19 @@ def dim_product(core_products: DataFrame) -> DataFrame:
 
 
 def dim_merchant(core_merchants: DataFrame) -> DataFrame:
+    """Merchant dimension: cleaned ID, name, city, state and country with dense keys."""
     cols = ["merchant_id", "name", "city", "state", "country"]
     return _dimension(core_merchants, "merchant_id", "merchant_key", cols, cols)
 
 
 def dim_staff(core_staff: DataFrame) -> DataFrame:
+    """Staff dimension: cleaned ID, name and job level with dense keys."""
     cols = ["staff_id", "name", "job_level"]
     return _dimension(core_staff, "staff_id", "staff_key", cols, cols)
 
 
 def dim_campaign(core_campaigns: DataFrame) -> DataFrame:
+    """Campaign dimension: cleaned ID, name and discount with dense keys."""
     cols = ["campaign_id", "campaign_name", "discount"]
     return _dimension(core_campaigns, "campaign_id", "campaign_key", cols,
                       ["campaign_id", "campaign_name"])

@@ -61,10 +61,17 @@ class StagingStream:
         return self.store.read("staged").drop(BATCH_COLUMN)
 
 
-def start_staging_stream(spark: SparkSession, watch_dir: str, checkpoint: str, stager: StagingStream) -> StreamingQuery:
-    """Watch ``watch_dir`` for new files; only the listing columns are read by the source."""
+def start_staging_stream(spark: SparkSession, watch_dir: str, checkpoint: str, stager: StagingStream,
+                         available_now: bool = False) -> StreamingQuery:
+    """Watch ``watch_dir`` for new files; only the listing columns are read by the source.
+
+    With ``available_now`` the query stages what has arrived and stops.
+    """
     make_dirs(spark, watch_dir)
     schema = "path string, modificationTime timestamp, length long, content binary"
     files = spark.readStream.format("binaryFile").schema(schema).load(watch_dir) \
         .select("path", "length", "modificationTime")
-    return files.writeStream.foreachBatch(stager.process).option("checkpointLocation", checkpoint).start()
+    writer = files.writeStream.foreachBatch(stager.process).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
