@@ -17,7 +17,7 @@ def blank_or_nan(x: str) -> str:
 
 
 def num(x: str) -> str:
-    return f"TRY_CAST({x} AS DECIMAL(38,10))"
+    return f"TRY_CAST({strip(x)} AS DECIMAL(38,10))"
 
 
 def money(x: str) -> str:

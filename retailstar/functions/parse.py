@@ -32,8 +32,8 @@ _DAYS = r"(?i)^(\d+) ?days?$"
 
 
 def to_decimal(c) -> Column:
-    """Exact number from text, or NULL when the text is not a number."""
-    return _col(c).try_cast(WIDE_DECIMAL)
+    """Exact number from text (surrounding white space ignored), or NULL when it is not a number."""
+    return strip_text(c).try_cast(WIDE_DECIMAL)
 
 
 def parse_money(c) -> Column:
