@@ -111,28 +111,65 @@ def profile_fact_campaign_response_of(df: DataFrame) -> DataFrame:
                   F.sum("order_net_amount").cast(SUM20).alias("net"))
 
 
-def _profile_job(table: str, fn):
-    def job(spark: SparkSession, source: str) -> DataFrame:
-        return fn(Warehouse.shared(spark, source).table(table))
-    job.__name__ = f"profile_{table}"
-    job.__doc__ = f"Profile of {table} built from the staging tables in a folder."
-    return job
-
-
-profile_core_products = _profile_job("core_products", profile_core_products_of)
-profile_core_campaigns = _profile_job("core_campaigns", profile_core_campaigns_of)
-profile_core_orders = _profile_job("core_orders", profile_core_orders_of)
-profile_core_line_items = _profile_job("core_line_items", profile_core_line_items_of)
-profile_dim_user = _profile_job("dim_user", profile_dim_user_of)
-profile_dim_product = _profile_job("dim_product", profile_dim_product_of)
-profile_dim_merchant = _profile_job("dim_merchant", profile_dim_merchant_of)
-profile_dim_staff = _profile_job("dim_staff", profile_dim_staff_of)
-profile_dim_campaign = _profile_job("dim_campaign", profile_dim_campaign_of)
-profile_fact_orders = _profile_job("fact_orders", profile_fact_orders_of)
-profile_fact_sales = _profile_job("fact_sales", profile_fact_sales_of)
-profile_fact_campaign_response = _profile_job("fact_campaign_response", profile_fact_campaign_response_of)
+def profile_core_products(spark: SparkSession, source: str) -> DataFrame:
+    """Count, distinct types and price range of the cleaned products."""
+    return profile_core_products_of(Warehouse.shared(spark, source)["core_products"])
 
 
+def profile_core_campaigns(spark: SparkSession, source: str) -> DataFrame:
+    """Count and discount range of the cleaned campaigns."""
+    return profile_core_campaigns_of(Warehouse.shared(spark, source)["core_campaigns"])
+
+
+def profile_core_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, buyers, date span, delayed share and average delay of the operational orders."""
+    return profile_core_orders_of(Warehouse.shared(spark, source)["core_orders"])
+
+
+def profile_core_line_items(spark: SparkSession, source: str) -> DataFrame:
+    """Line count, total quantity and price range of the operational line items."""
+    return profile_core_line_items_of(Warehouse.shared(spark, source)["core_line_items"])
+
+
+def profile_dim_user(spark: SparkSession, source: str) -> DataFrame:
+    """Row count, distinct cities and key range of the user dimension."""
+    return profile_dim_user_of(Warehouse.shared(spark, source)["dim_user"])
+
+
+def profile_dim_product(spark: SparkSession, source: str) -> DataFrame:
+    """Row count, distinct types, price range and key range of the product dimension."""
+    return profile_dim_product_of(Warehouse.shared(spark, source)["dim_product"])
+
+
+def profile_dim_merchant(spark: SparkSession, source: str) -> DataFrame:
+    """Row count, distinct countries and key range of the merchant dimension."""
+    return profile_dim_merchant_of(Warehouse.shared(spark, source)["dim_merchant"])
+
+
+def profile_dim_staff(spark: SparkSession, source: str) -> DataFrame:
+    """Row count, distinct job levels and key range of the staff dimension."""
+    return profile_dim_staff_of(Warehouse.shared(spark, source)["dim_staff"])
+
+
+def profile_dim_campaign(spark: SparkSession, source: str) -> DataFrame:
+    """Row count, average discount and key range of the campaign dimension."""
+    return profile_dim_campaign_of(Warehouse.shared(spark, source)["dim_campaign"])
+
+
+def profile_fact_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Count, delayed count and share, average and maximum delay of the order facts."""
+    return profile_fact_orders_of(Warehouse.shared(spark, source)["fact_orders"])
+
+
+def profile_fact_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Count, distinct orders, quantity, sales and average unit price of the sales facts."""
+    return profile_fact_sales_of(Warehouse.shared(spark, source)["fact_sales"])
+
+
+def profile_fact_campaign_response(spark: SparkSession, source: str) -> DataFrame:
+    """Count, distinct campaigns and gross, discount and net totals of the campaign facts."""
+    return profile_fact_campaign_response_of(Warehouse.shared(spark, source)["fact_campaign_response"])
+
 # --------------------------------------------------------------------------- samples and counts
 
 def top_product_types_of(dim_product: DataFrame, k: int = 10) -> DataFrame:

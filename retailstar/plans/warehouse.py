@@ -145,24 +145,6 @@ _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
-def _builder_doc(name: str, profile: str) -> str:
-    if name in ("core_orders", "core_line_items"):
-        fn = getattr(ods, f"{name}_{profile}")
-    else:
-        fn = getattr(ods, name, None) or getattr(star, name, None)
-    first = (fn.__doc__ or "").strip().splitlines()[0] if fn is not None and fn.__doc__ else ""
-    return first or f"Build {name} from the staging tables in a folder."
-
-
-def warehouse_table(name: str, profile: str = "chunked") -> Callable[[SparkSession, str], DataFrame]:
-    """A ``(spark, staging_folder) -> DataFrame`` job returning one warehouse table."""
-    def job(spark: SparkSession, source: str) -> DataFrame:
-        return Warehouse.shared(spark, source, profile=profile).table(name)
-    job.__name__ = name
-    job.__doc__ = _builder_doc(name, profile)
-    return job
-
-
 def build_warehouse(spark: SparkSession, source: str, out_dir: str | None = None,
                     profile: str = "chunked") -> dict[str, DataFrame]:
     """Run the whole load, staging tables to star schema, and return every table.
