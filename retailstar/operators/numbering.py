@@ -36,7 +36,7 @@ SMALL_INPUT_ROWS = 1_000_000
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column] | str, key: str,
                           start: int | Column = 1, partitions: int | None = None,
-                          small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                          small_rows: int | None = None) -> DataFrame:
     """Add ``key`` numbering rows ``start, start+1, ...`` in ascending ``order``.
 
     Ties in ``order`` get distinct consecutive keys; give a unique order for
@@ -44,7 +44,9 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column] | str, ke
     maximum + 1`` so existing keys never move. The key is the first column of
     the result. Inputs of at most ``small_rows`` rows (counted first) are
     numbered by one window; larger ones by range partitions (see module doc).
+    ``small_rows`` defaults to ``SMALL_INPUT_ROWS``.
     """
+    small_rows = SMALL_INPUT_ROWS if small_rows is None else small_rows
     spark = df.sparkSession
     order = [order] if isinstance(order, (str, Column)) else list(order)
     cols = df.columns

@@ -87,3 +87,20 @@ def test_enforce_contract_splits_every_row(spark):
     reasons = {r["_row"]: r["reject_reason"] for r in bad.collect()}
     assert reasons[2] == "duplicate_key" and reasons[4] == "null_key:line_item_id"
     assert reasons[3].startswith("type:") and reasons[5].startswith("type:")
+
+
+def test_warehouse_keys_independent_of_partitions_and_path(spark, small, monkeypatch):
+    from retailstar.operators import numbering
+    from retailstar.plans.warehouse import Warehouse
+    base = Warehouse(spark, small)
+    expected = {n: sorted(tuple(r) for r in base[n].collect()) for n in ("dim_user", "fact_sales")}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    # Force the range-partition path for every key and use another partition count.
+    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        fresh = Warehouse(spark, small)
+        for name, rows in expected.items():
+            assert sorted(tuple(r) for r in fresh[name].collect()) == rows, name
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
