@@ -85,6 +85,8 @@ def test_operations_folder_every_format(spark):
                      if r["staging_table"] == "ops_order_item_prices_raw"), key=str)
     # A quoted empty field stays empty text; an unquoted empty field is NULL.
     assert prices == [("$1.50", ""), (None, "2")]
+    positions = sorted(r["raw_index"] for r in res.tables["ops_order_item_prices_raw"].collect())
+    assert positions == ["0", "1"]
     o2 = rows[("ops_orders_raw", "o2", "order_data_1.json")]
     assert o2["user_id"] is None and o2["estimated_arrival"] == "3days"
     assert rows[("ops_orders_raw", "o1", "order_data_1.json")]["estimated_arrival"] == ""
