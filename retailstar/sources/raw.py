@@ -78,11 +78,8 @@ def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     A table the folder does not hold (such as the optional job file) reads as
     an empty table with the declared schema.
     """
+    from retailstar.sources.store import path_exists
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return empty_staging(spark, table)
-        raise
-    return conform(df, table)
+    if not path_exists(spark, path):
+        return empty_staging(spark, table)
+    return conform(spark.read.parquet(path), table)
