@@ -51,7 +51,7 @@ def positions(df: DataFrame, group: Sequence[str], bucket: Sequence[str], order:
 def components(links: DataFrame, label: str = "components") -> DataFrame:
     """Connected components of ``links`` (columns a, b): rows (node, component), the smallest node.
 
-    Alternates two steps until nothing moves: every node hands its larger
+    Alternates two steps until every node points at one root: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. Minima are
     aggregated on the map side and joined back, so a hub with very many links is
     never gathered. Every round's links are written, so none is computed twice.
@@ -62,20 +62,17 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     def lowest(e: DataFrame) -> DataFrame:
         return e.groupBy("a").agg(F.min("b").alias("low"))
 
-    last = None
     while True:
+        ends = edges.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+        roots = edges.select(F.col("b").alias("a")).distinct()
+        if ends.where("low < high").isEmpty() and roots.join(ends, "a", "left_semi").isEmpty():
+            break  # every node points at one root
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = lowest(both).select("a", F.least("a", "low").alias("low"))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
             .where("a <> b").distinct()
-        large = stored(large, label)
         small = large.join(lowest(large), "a")
-        edges = small.select(F.col("b").alias("a"), F.col("low").alias("b")) \
-            .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
-        edges = stored(edges, label)
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == last:
-            break
-        last = state
+        edges = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct(), label)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
