@@ -81,9 +81,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the input's columns, each document as often as the mix takes it."""
-    mixed = mix_sources(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text", "source"),
-                        **options)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
+    safe = [f"c{i}" for i in range(len(docs.columns))]  # the input may have columns of the names added here
+    text, source = (safe[docs.columns.index(c)] for c in ("text", "source"))
+    mixed = mix_sources(docs.toDF(*safe), text=text, source=source, **options)
+    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))) \
+        .select(*safe).toDF(*docs.columns)
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ NEXT = (1, 2, 3)
 LEADERS = 3
 #: Groups of up to so many texts are compared completely.
 SMALL = 8
+#: Another round follows while at least this share of the compared pairs is similar.
+WORTH = 1 / 500
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _NONE = np.uint64(2 ** 64 - 1)
@@ -191,8 +193,9 @@ def link_texts(nodes: DataFrame) -> DataFrame:
     In small groups every text is compared with every other. In larger ones all are
     compared with a few leaders: the text with the largest groups, as the original of
     many edited copies shares values with all of them, and others by hash. Large groups
-    whose texts are not all connected by then get new leaders, until a round finds no
-    new link. So a group of any size makes a few pairs per member, not all its pairs.
+    whose texts are not all connected by then get new leaders, until a round links fewer
+    than one in ``1 / WORTH`` compared pairs. So a group of any size makes a few pairs per
+    member, not all its pairs.
     """
     members = nodes.select("node", F.explode(group_keys(F.col("sketch"))).alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -216,10 +219,12 @@ def link_texts(nodes: DataFrame) -> DataFrame:
         pairs = pairs.join(tried, ["a", "b"], "left_anti") if turn else pairs.unionByName(few).distinct()
         pairs = stored(pairs, "pairs")
         found = stored(verified(pairs, kmers), "links")
-        if found.isEmpty():
-            return components(links)
-        tried, links, turn = tried.unionByName(pairs), links.unionByName(found), turn + 1
-        members = members.drop("component").join(components(links), "node", "left") \
+        links = links.unionByName(found)
+        groups = components(links)
+        if found.count() <= WORTH * pairs.count():
+            return groups
+        tried, turn = tried.unionByName(pairs), turn + 1
+        members = members.drop("component").join(groups, "node", "left") \
             .withColumn("component", F.coalesce("component", "node"))
         # Groups that are one component by now have nothing left to compare.
         open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
