@@ -129,8 +129,12 @@ def iso_prefix_date(c) -> Column:
 
 
 def add_days(ts, days) -> Column:
-    """Timestamp plus a whole number of days, keeping the time of day."""
-    return _col(ts) + F.make_dt_interval(days=_col(days))
+    """Timestamp plus a whole number of days, keeping the time of day; NULL outside the years 1 to 9999."""
+    ts, days = _col(ts), _col(days)
+    room = F.datediff(F.lit("9999-12-31").cast("date"), ts.cast("date"))
+    back = F.datediff(F.lit("0001-01-01").cast("date"), ts.cast("date"))
+    fits = days.between(back, room)
+    return F.when(fits, ts + F.make_dt_interval(days=F.when(fits, days)))
 
 
 def resolve_eta(eta, order_ts) -> Column:

@@ -55,12 +55,18 @@ def lookup_surrogate(df: DataFrame, dim: DataFrame, business_key: str, surrogate
 
 
 def insert_if_absent(new: DataFrame, existing: DataFrame | None, keys: Sequence[str] | str) -> DataFrame:
-    """Rows of ``new`` whose key is not stored yet: the stored row always wins."""
+    """Rows of ``new`` whose key is not stored yet: the stored row always wins.
+
+    Of several new rows with one key, one is inserted. A NULL key is a key like
+    others, so a replay doesn't insert it again.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    new = new.dropDuplicates(keys)
     if existing is None:
         return new
-    # A join on column names moves the keys first; keep the input's order.
-    return new.join(existing.select(*keys).distinct(), keys, "left_anti").select(*new.columns)
+    stored = existing.select(*[F.col(k).alias(f"_stored_{i}") for i, k in enumerate(keys)]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_stored_{i}")) for i, k in enumerate(keys)]
+    return new.join(stored, same, "left_anti")
 
 
 @dataclass

@@ -85,18 +85,20 @@ def late_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
              F.max("lag").cast("int").alias("max_lag_days"), F.avg("lag").cast("double").alias("avg_lag_days"))
 
 
-# Builders audited for dropped rows: target table, its staging input.
-REJECT_TARGETS = {"core_products": "biz_products_raw", "core_campaigns": "mkt_campaigns_raw",
-                  "core_users": "cust_user_profiles_raw", "core_orders": "ops_orders_raw",
-                  "core_line_items": "ops_order_item_prices_raw"}
+# Builders audited for dropped rows: the table each builds and its staging input.
+REJECT_TARGETS = {"core_products": ("core_products", "biz_products_raw"),
+                  "core_campaigns": ("core_campaigns", "mkt_campaigns_raw"),
+                  "core_users": ("core_users", "cust_user_profiles_raw"),
+                  "core_orders_chunked": ("core_orders", "ops_orders_raw"),
+                  "core_line_items_chunked": ("core_line_items", "ops_order_item_prices_raw")}
 
 
 def reject_summary(spark: SparkSession, source: str) -> DataFrame:
     """Rows dropped between staging and the operational store, per target table."""
     w = Warehouse.shared(spark, source)
     parts = []
-    for target, raw in REJECT_TARGETS.items():
-        for df, col in ((w[raw], "staged_rows"), (w[target], "loaded_rows")):
+    for target, (table, raw) in REJECT_TARGETS.items():
+        for df, col in ((w[raw], "staged_rows"), (w[table], "loaded_rows")):
             other = "loaded_rows" if col == "staged_rows" else "staged_rows"
             parts.append(df.agg(F.count(F.lit(1)).alias(col))
                          .select(F.lit(target).alias("target"), col, F.lit(0).cast("bigint").alias(other)))
@@ -115,7 +117,7 @@ def customer_tokenization_audit(spark: SparkSession, source: str) -> DataFrame:
     w = Warehouse.shared(spark, source)
     users, dim = w["core_users"], w["dim_user"]
     cards = w["cust_credit_cards_raw"].select(F.col("credit_card_number").alias("_v")) \
-        .filter(F.length(F.regexp_replace("_v", "[^0-9]", "")) >= 12).distinct()
+        .filter(~F.lower(F.trim("_v")).isin("", "nan", "none")).distinct()
 
     def values(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
         return df.select(F.col(id_col).alias("_uid"),
@@ -201,8 +203,8 @@ SELECT order_id, row_number() OVER (ORDER BY order_id) AS surrogate_key FROM (
 SELECT 'core_products' AS target, (SELECT count(*) FROM biz_products_raw) AS staged_rows, (SELECT count(*) FROM core_products) AS loaded_rows
 UNION ALL SELECT 'core_campaigns', (SELECT count(*) FROM mkt_campaigns_raw), (SELECT count(*) FROM core_campaigns)
 UNION ALL SELECT 'core_users', (SELECT count(*) FROM cust_user_profiles_raw), (SELECT count(*) FROM core_users)
-UNION ALL SELECT 'core_orders', (SELECT count(*) FROM ops_orders_raw), (SELECT count(*) FROM core_orders_chunked)
-UNION ALL SELECT 'core_line_items', (SELECT count(*) FROM ops_order_item_prices_raw), (SELECT count(*) FROM core_line_items_chunked)
+UNION ALL SELECT 'core_orders_chunked', (SELECT count(*) FROM ops_orders_raw), (SELECT count(*) FROM core_orders_chunked)
+UNION ALL SELECT 'core_line_items_chunked', (SELECT count(*) FROM ops_order_item_prices_raw), (SELECT count(*) FROM core_line_items_chunked)
 """
     rejects = f"SELECT target, staged_rows, loaded_rows, staged_rows - loaded_rows AS dropped_rows FROM ({rejects})"
     return {"orphan_reference_report": orphans, "late_arrival_lag": lag, "dense_surrogate_keys": keys,

@@ -34,6 +34,9 @@ STAGING_COLUMNS: dict[str, list[str]] = {
     "ops_order_delays_raw": ["raw_index", "order_id", "delay_in_days"],
 }
 
+# Feeds that a load may lack.
+OPTIONAL_TABLES = {"cust_user_jobs_raw"}
+
 LINEAGE_COLUMNS = ["_ingested_at", "_source_file", "_row"]
 
 # Staging tables that a department's files feed.
@@ -73,13 +76,15 @@ def empty_staging(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one staging table stored as ``<folder>/<table>.parquet``.
+    """Read one staging table, stored as ``<folder>/<table>`` or ``<folder>/<table>.parquet``.
 
-    A table the folder does not hold (such as the optional job file) reads as
-    an empty table with the declared schema.
+    The job file is optional: without it the table is empty. Any other missing
+    table raises an error.
     """
     from retailstar.sources.store import path_exists
-    path = f"{folder.rstrip('/')}/{table}.parquet"
-    if not path_exists(spark, path):
+    for path in (f"{folder.rstrip('/')}/{table}.parquet", f"{folder.rstrip('/')}/{table}"):
+        if path_exists(spark, path):
+            return conform(spark.read.parquet(path), table)
+    if table in OPTIONAL_TABLES:
         return empty_staging(spark, table)
-    return conform(spark.read.parquet(path), table)
+    raise FileNotFoundError(f"no staging table {table} in {folder}")

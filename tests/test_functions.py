@@ -100,3 +100,10 @@ def test_estimated_arrival(spark, eta, expected):
 def test_iso_prefix(spark):
     assert one(spark, P.iso_prefix_date("v"), "2024-03-01 10:00:00") == dt.date(2024, 3, 1)
     assert one(spark, P.iso_prefix_date("v"), "03/01/2024") is None
+
+
+def test_huge_day_counts_give_no_date(spark):
+    from retailstar.functions.parse import add_days, resolve_eta
+    df = spark.sql("SELECT timestamp_ntz'2024-01-01 10:00:00' AS t, '200000000 days' AS eta, 2000000000 AS n, 2 AS two")
+    row = df.select(resolve_eta("eta", "t").alias("a"), add_days("t", "n").alias("b"), add_days("t", "two").alias("c")).first()
+    assert (row.a, row.b, str(row.c)) == (None, None, "2024-01-03 10:00:00")

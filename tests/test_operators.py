@@ -104,3 +104,12 @@ def test_warehouse_keys_independent_of_partitions_and_path(spark, small, monkeyp
             assert sorted(tuple(r) for r in fresh[name].collect()) == rows, name
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_insert_if_absent_takes_each_key_once(spark):
+    from retailstar.operators.relational import insert_if_absent
+    new = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "k int, v string")
+    stored = insert_if_absent(new, None, "k")
+    assert stored.count() == 3
+    assert insert_if_absent(new, stored, "k").count() == 0
+    assert [r.v for r in insert_if_absent(new, stored.where("k = 1"), "k").orderBy("v").collect()] == ["c", "d"]

@@ -10,6 +10,7 @@ import pickle
 import zipfile
 
 import pandas as pd
+import pytest
 
 from retailstar.session import local_path, scratch_path
 from retailstar.sources.staging import route, stage_department
@@ -105,3 +106,39 @@ def test_pickle_needs_trust(spark):
     write(local_path(folder), "user_credit_card.pickle", pickle.dumps(pd.DataFrame({"user_id": ["u1"]})))
     res = stage_department(spark, folder, "customer", RUN)
     assert [r["status"] for r in res.summary.collect()] == ["skipped"]
+
+
+def test_untidy_files_lose_nothing(spark, tmp_path):
+    """Wide headers, spaces in names, untidy column names and clashing schemas (all made up)."""
+    folder = str(tmp_path)
+    wide = [f"some_long_column_name_{i}" for i in range(300)] + ["Order-ID", " user  id "]
+    write(folder, "order_data 2023 (1)+a.csv", (",".join(wide) + "\n" + "x," * 300 + "o1,u1\n").encode())
+    write(folder, "order_data 2024.json", json.dumps([{"Order ID": "o2", "USER_id": "u2", "order_id": "later"}]).encode())
+    pd.DataFrame({"order_id": ["o1"], "Delay in-days": [3]}).to_parquet(f"{folder}/order_delays_a.parquet")
+    pd.DataFrame({"order_id": ["o2"], "delay_in_days": ["4 days"]}).to_parquet(f"{folder}/order_delays_b.parquet")
+    write(folder, "order_data_broken.json", b"[{")
+    staged = stage_department(spark, folder, "operations", RUN)
+    assert {(r.order_id, r.user_id) for r in staged.tables["ops_orders_raw"].collect()} == {("o1", "u1"), ("o2", "u2")}
+    assert {(r.order_id, r.delay_in_days) for r in staged.tables["ops_order_delays_raw"].collect()} == {("o1", "3"), ("o2", "4 days")}
+    status = {r.file_name: (r.status, r.rows_loaded) for r in staged.summary.collect()}
+    assert status.pop("order_data_broken.json") == ("failed", 0)
+    assert set(status.values()) == {("success", 1)} and len(status) == 4
+
+
+def test_files_are_routed_by_their_own_columns(spark, tmp_path):
+    cards = {"name": {str(i): "x" * 90 for i in range(80)}, "issuing_bank": {"0": "b"}}  # made-up names
+    write(str(tmp_path), "export.json", json.dumps(cards).encode())
+    staged = stage_department(spark, str(tmp_path), "customer", RUN)
+    assert staged.tables["cust_credit_cards_raw"].count() == 80
+
+
+def test_staged_tables_are_read_back(spark, tmp_path):
+    from retailstar.sources.raw import read_staging
+    from retailstar.sources.store import TableStore
+    write(str(tmp_path), "campaign_data.csv", b"campaign_id\tdiscount\nC1\t10%\n")
+    root = scratch_path(spark, "staged")
+    stage_department(spark, str(tmp_path), "marketing", RUN, store=TableStore(spark, root))
+    assert [r.campaign_id for r in read_staging(spark, root, "mkt_campaigns_raw").collect()] == ["C1"]
+    assert read_staging(spark, root, "cust_user_jobs_raw").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_staging(spark, root, "ops_orders_raw")
