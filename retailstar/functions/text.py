@@ -79,6 +79,6 @@ def student_job_level(title, level) -> Column:
 
 
 def tokenize_card(c) -> Column:
-    """Unsalted SHA-256 hex of the card text as given; NULL or ``nan`` gives NULL."""
+    """Unsalted SHA-256 hex of the card text as given; NULL or ``nan`` in any case gives NULL."""
     c = _col(c)
-    return F.when(c.isNotNull() & (c != "nan"), F.sha2(c, 256))
+    return F.when(F.lower(c) != "nan", F.sha2(c, 256))

@@ -121,7 +121,7 @@ def core_users(profiles: DataFrame, cards: DataFrame, jobs: DataFrame | None = N
         j = dedupe_first(jobs.filter(F.col("user_id").isNotNull())
                          .select("user_id", "job_title", "job_level", "_row"), "user_id").drop("_row")
         df = df.join(j, "user_id", "left") \
-            .withColumn("job_level", T.student_job_level("job_title", T.title_case("job_level")))
+            .withColumn("job_level", T.student_job_level("job_title", "job_level"))
     else:
         df = df.withColumn("job_title", F.lit(None).cast("string")) \
             .withColumn("job_level", F.lit(None).cast("string"))
@@ -351,16 +351,19 @@ FROM {_first('ent_staff_raw', 'staff_id')} WHERE staff_id IS NOT NULL
     users = f"""
 WITH p AS {_first('cust_user_profiles_raw', 'user_id')},
 c AS {_first('cust_credit_cards_raw', 'user_id', 'user_id IS NOT NULL')},
-j AS (SELECT p.*, c.credit_card_number, c.issuing_bank FROM p LEFT JOIN c ON c.user_id = p.user_id
+w AS {_first('cust_user_jobs_raw', 'user_id', 'user_id IS NOT NULL')},
+j AS (SELECT p.*, c.credit_card_number, c.issuing_bank, w.job_title, w.job_level AS given_level
+      FROM p LEFT JOIN c ON c.user_id = p.user_id LEFT JOIN w ON w.user_id = p.user_id
       WHERE p.user_id IS NOT NULL AND p.name IS NOT NULL)
 SELECT user_id, name,
        CASE WHEN {Q.title('gender')} IN ('Male', 'Female', 'Other', 'Non-Binary', 'Prefer Not To Say') THEN {Q.title('gender')} END AS gender,
        CASE WHEN CAST({Q.ts('birthdate')} AS DATE) BETWEEN DATE '1900-01-01' AND DATE '2025-06-30' THEN CAST({Q.ts('birthdate')} AS DATE) END AS birthdate,
        street, city, state, country, device_address,
        CASE WHEN CAST({Q.ts('creation_date')} AS DATE) <= DATE '2025-06-30' THEN {Q.ts('creation_date')} END AS creation_date,
-       {Q.title('user_type')} AS user_type, CAST(NULL AS VARCHAR) AS job_title, CAST(NULL AS VARCHAR) AS job_level,
+       {Q.title('user_type')} AS user_type, job_title,
+       CASE WHEN job_title = 'Student' THEN 'N/A' ELSE given_level END AS job_level,
        issuing_bank,
-       CASE WHEN credit_card_number IS NULL OR credit_card_number = 'nan' THEN NULL ELSE sha256(credit_card_number) END AS credit_card_token
+       CASE WHEN credit_card_number IS NULL OR lower(credit_card_number) = 'nan' THEN NULL ELSE sha256(credit_card_number) END AS credit_card_token
 FROM j
 """
     chunked_rule = ("order_id IS NOT NULL AND order_id <> '' AND transaction_date IS NOT NULL "
