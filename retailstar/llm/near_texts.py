@@ -213,8 +213,11 @@ def link_texts(nodes: DataFrame) -> DataFrame:
         orders = [F.col("weight")] * (turn == 0) + [F.xxhash64("node", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
         leaders = members.groupBy("key").agg(F.array_distinct(F.array(*[
             F.max_by(F.struct("node", "component"), F.struct(order, F.col("node"))) for order in orders])).alias("leaders"))
-        pairs = members.join(leaders, "key").withColumn("leader", F.explode("leaders")) \
-            .where("component <> leader.component") \
+        # A text is in at most as many groups as it has keys, so its leaders fit in one row.
+        met = members.join(leaders, "key").groupBy("node", "component") \
+            .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+        pairs = met.withColumn("leader", F.explode(F.filter(
+            "leaders", lambda x: x["component"] != F.col("component")))) \
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         pairs = pairs.join(tried, ["a", "b"], "left_anti") if turn else pairs.unionByName(few).distinct()
         pairs = stored(pairs, "pairs")
