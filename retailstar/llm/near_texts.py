@@ -27,12 +27,14 @@ SIMILARITY = 0.8
 VALUES, SAMPLED = 20, 3
 NEXT = (1, 2, 3)
 
-#: Texts that all others of a group are compared with in one round.
+#: Texts chosen by hash that all others of a large group are compared with.
 LEADERS = 3
 #: Groups of up to so many texts are compared completely.
 SMALL = 8
-#: Another round follows while at least this share of the compared pairs is similar.
-WORTH = 1 / 500
+#: How many sketch values the texts of a group have in common, at first and each time large groups are split.
+COMMON = (2, 3, 5, 8, 13, VALUES)
+#: Combinations per sketch value when groups are split.
+FINER = 8
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _NONE = np.uint64(2 ** 64 - 1)
@@ -175,64 +177,79 @@ def verified(pairs: DataFrame, kmers: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ka", "kb").mapInArrow(run, "a long, b long")
 
 
-def group_keys(sketch: Column) -> Column:
-    """Keys of the groups of a text: each value together with the next ones.
+def group_keys(sketch: Column, common: int = 2) -> Column:
+    """Keys of a text's groups: combinations of ``common`` of its sketch values.
 
     Two common values of 20 single out similar texts much better than one does: texts
     that only share a passage rarely meet. Those of similarity 0.8 share ten values
-    on average, and miss all of these pairs once in ten thousand times.
+    on average, and miss all 60 pairs once in two thousand times. Of more than two values
+    more combinations are taken, as each is rarer.
     """
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1)), lambda i: F.transform(
-        F.array(*map(F.lit, NEXT)), lambda step: F.xxhash64(
-            i, step, F.get(sketch, i), F.get(sketch, (i + step) % VALUES)))))
+    rng = np.random.default_rng(common)
+    steps = [(step,) for step in NEXT] if common == 2 else \
+        [sorted(rng.choice(np.arange(1, VALUES), common - 1, replace=False).tolist()) for _ in range(FINER)]
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1)), lambda i: F.array(*[
+        F.xxhash64(i, F.lit(n), F.get(sketch, i), *[F.get(sketch, (i + step) % VALUES) for step in chosen])
+        for n, chosen in enumerate(steps)])))
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare in the groups of ``members`` (key, node, component, size, weight).
+
+    In small groups every text meets every other, in larger ones a few leaders: the text
+    with the largest groups, as the original of many edited copies shares values with all
+    of them, and others by hash. Texts of one component don't meet again.
+    """
+    few = members.where(F.col("size") <= SMALL).groupBy("key") \
+        .agg(F.sort_array(F.collect_list(F.struct("node", "component"))).alias("all")) \
+        .select("all", F.posexplode("all").alias("i", "x")) \
+        .select("x", F.explode(F.slice("all", F.col("i") + 2, SMALL)).alias("y")) \
+        .where("x.component <> y.component").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    many = members.where(F.col("size") > SMALL)
+    orders = [F.col("weight"), *[F.xxhash64("node", F.lit(i)) for i in range(LEADERS)]]
+    leaders = many.groupBy("key").agg(F.array_distinct(F.array(*[
+        F.max_by(F.struct("node", "component"), F.struct(order, F.col("node"))) for order in orders])).alias("leaders"))
+    # A text is in at most as many groups as it has keys, so its leaders fit in one row.
+    met = many.join(leaders, "key").groupBy("node", "component") \
+        .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+    led = met.withColumn("leader", F.explode(F.filter("leaders", lambda x: x["component"] != F.col("component")))) \
+        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+    return few.unionByName(led).distinct()
 
 
 def link_texts(nodes: DataFrame) -> DataFrame:
     """(node, component) of the similar texts among ``nodes`` (node, sketch, kmers).
 
-    In small groups every text is compared with every other. In larger ones all are
-    compared with a few leaders: the text with the largest groups, as the original of
-    many edited copies shares values with all of them, and others by hash. Large groups
-    whose texts are not all connected by then get new leaders, until a round links fewer
-    than one in ``1 / WORTH`` compared pairs. So a group of any size makes a few pairs per
-    member, not all its pairs.
+    Texts with common sketch values form groups. A group of any size makes a few pairs
+    per member, not all its pairs. Texts of large groups that are not one component by
+    then are grouped anew by more common values, until their groups are connected or small
+    enough to compare every text with every other. Between texts that are all about as
+    similar as the threshold, in a group too large for that, single links can be missed.
     """
-    members = nodes.select("node", F.explode(group_keys(F.col("sketch"))).alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared, "key"), "groups")
-    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = stored(members.join(weight, "node").withColumn("component", F.col("node")), "groups")
-    few = members.where(F.col("size") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("n")) \
-        .select("n", F.posexplode("n").alias("i", "a")) \
-        .select("a", F.explode(F.slice("n", F.col("i") + 2, SMALL)).alias("b")).distinct()
-    members = members.where(F.col("size") > SMALL)
     kmers = nodes.select("node", "kmers")
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    tried, turn = links, 0
-    while True:
-        orders = [F.col("weight")] * (turn == 0) + [F.xxhash64("node", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
-        leaders = members.groupBy("key").agg(F.array_distinct(F.array(*[
-            F.max_by(F.struct("node", "component"), F.struct(order, F.col("node"))) for order in orders])).alias("leaders"))
-        # A text is in at most as many groups as it has keys, so its leaders fit in one row.
-        met = members.join(leaders, "key").groupBy("node", "component") \
-            .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
-        pairs = met.withColumn("leader", F.explode(F.filter(
-            "leaders", lambda x: x["component"] != F.col("component")))) \
-            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        pairs = pairs.join(tried, ["a", "b"], "left_anti") if turn else pairs.unionByName(few).distinct()
-        pairs = stored(pairs, "pairs")
+    open_ = nodes.select("node", F.col("node").alias("component"), "sketch")
+    links = tried = groups = None
+    for common in COMMON:
+        members = open_.select("node", "component", F.explode(group_keys(F.col("sketch"), common)).alias("key"))
+        shared = members.groupBy("key").agg(
+            F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        members = stored(members.join(shared.where("low < high").select("key", "size"), "key"), "groups")
+        weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
+        pairs = candidate_pairs(members.join(weight, "node"))
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs")
         found = stored(verified(pairs, kmers), "links")
-        links = links.unionByName(found)
-        groups = components(links)
-        if found.count() <= WORTH * pairs.count():
-            return groups
-        tried, turn = tried.unionByName(pairs), turn + 1
-        members = members.drop("component").join(groups, "node", "left") \
+        links, tried = (links.unionByName(found), tried.unionByName(pairs)) if tried is not None else (found, pairs)
+        if groups is None or not found.isEmpty():
+            groups = stored(components(links), "components")
+        large = members.where(F.col("size") > SMALL).select("key", "node").join(groups, "node", "left") \
             .withColumn("component", F.coalesce("component", "node"))
-        # Groups that are one component by now have nothing left to compare.
-        open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        parted = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("key")
-        members = stored(members.join(open_, "key"), "groups")
+        rest = large.join(parted, "key").select("node", "component").distinct()
+        open_ = stored(rest.join(nodes.select("node", "sketch"), "node"), "open")
+        if open_.isEmpty():
+            break
+    return groups
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
