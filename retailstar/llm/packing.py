@@ -30,7 +30,9 @@ from retailstar.llm.words import slices
 #: How the vocabulary's authors split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-CACHED_TOKENS = 8_000_000
+#: Tokens of known words that a worker keeps, and bytes of text it tokenises at once.
+CACHED_TOKENS = 1_000_000
+TOKENISED_BYTES = 1 << 20
 
 Filling = tuple[int, ...]  # the lengths of the pieces of one sequence
 
@@ -74,7 +76,7 @@ class SegmentTokenizer:
 
     def batch(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(index of the first text, all ids, bounds of each text's ids), each text closed by the end id."""
-        for part in slices(texts, 4 << 20):
+        for part in slices(texts, TOKENISED_BYTES):
             if self.used > CACHED_TOKENS:
                 self.reset()
             data, n = part.data, len(part.data)

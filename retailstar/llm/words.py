@@ -30,11 +30,14 @@ _powers = {"step": np.ones(1, np.uint64), "back": np.ones(1, np.uint64)}
 
 def _power(kind: str, n: int) -> np.ndarray:
     """The first ``n`` powers of the hash's base, or of its inverse, modulo 2**64."""
-    if len(_powers[kind]) < n:
-        base = np.full(max(n, SLICE_BYTES + 1024), _STEP if kind == "step" else _BACK)
-        base[0] = 1
-        _powers[kind] = np.multiply.accumulate(base)
-    return _powers[kind][:n]
+    if len(_powers[kind]) >= n:
+        return _powers[kind][:n]
+    base = np.full(max(n, SLICE_BYTES + 1024), _STEP if kind == "step" else _BACK)
+    base[0] = 1
+    found = np.multiply.accumulate(base)
+    if n <= 4 * SLICE_BYTES:  # those of a very long text are not kept
+        _powers[kind] = found
+    return found[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
