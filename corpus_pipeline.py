@@ -20,8 +20,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the learned quality rules reject."""
-    forest = rules.fit_rules(docs, common.table(spark, folder, "labels"))
+    """Drop the documents that the learned quality rules reject.
+
+    The rules are learned from all labelled documents of the folder: ``docs`` may hold
+    too few bad ones by now to tell them from good ones.
+    """
+    forest = rules.fit_rules(common.table(spark, folder, "documents"), common.table(spark, folder, "labels"))
     return rules.judge(docs, forest).where("rules.kept").select(*docs.columns)
 
 
