@@ -31,10 +31,11 @@ NEXT = (1, 2, 3)
 LEADERS = 3
 #: Groups of up to so many texts are compared completely.
 SMALL = 8
-#: How many sketch values the texts of a group have in common, at first and each time large groups are split.
-COMMON = (2, 3, 5, 8, 13, VALUES)
-#: Combinations per sketch value when groups are split.
-FINER = 8
+
+#: About so many texts, and at most so many of their k-mers, tell which k-mers are common.
+SAMPLE, ORDERED = 4_000, 200_000
+#: A k-mer's texts are split into parts of about so many.
+PART = 256
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _NONE = np.uint64(2 ** 64 - 1)
@@ -177,20 +178,15 @@ def verified(pairs: DataFrame, kmers: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ka", "kb").mapInArrow(run, "a long, b long")
 
 
-def group_keys(sketch: Column, common: int = 2) -> Column:
-    """Keys of a text's groups: combinations of ``common`` of its sketch values.
+def group_keys(sketch: Column) -> Column:
+    """Keys of a text's groups: pairs of its sketch values.
 
     Two common values of 20 single out similar texts much better than one does: texts
     that only share a passage rarely meet. Those of similarity 0.8 share ten values
-    on average, and miss all 60 pairs once in two thousand times. Of more than two values
-    more combinations are taken, as each is rarer.
+    on average, and miss all 60 pairs once in two thousand times.
     """
-    rng = np.random.default_rng(common)
-    steps = [(step,) for step in NEXT] if common == 2 else \
-        [sorted(rng.choice(np.arange(1, VALUES), common - 1, replace=False).tolist()) for _ in range(FINER)]
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1)), lambda i: F.array(*[
-        F.xxhash64(i, F.lit(n), F.get(sketch, i), *[F.get(sketch, (i + step) % VALUES) for step in chosen])
-        for n, chosen in enumerate(steps)])))
+        F.xxhash64(i, F.lit(n), F.get(sketch, i), F.get(sketch, (i + step) % VALUES)) for n, step in enumerate(NEXT)])))
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
@@ -217,39 +213,90 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return few.unionByName(led).distinct()
 
 
+def labelled_kmers(kmers: np.ndarray) -> np.ndarray:
+    """Different 64-bit values for a text's k-mers, ascending; the n-th copies of one k-mer are equal in all texts."""
+    ordered = np.sort(kmers).astype(np.uint64)
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    run = np.flatnonzero(new)
+    copy = np.arange(len(ordered)) - np.repeat(run, np.diff(np.append(run, len(ordered))))
+    return np.sort(mix(ordered | copy.astype(np.uint64) << np.uint64(32))).view(np.int64)
+
+
+def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool = False) -> DataFrame:
+    """Rows (kmer, node, component, n, place): the first k-mers of every text in one order for all texts.
+
+    K-mers are ordered by how often they were ``seen``, those not in ``common`` first. A
+    similar text lacks at most a fifth of the k-mers, so one more than that are taken.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes = [], []
+            for blob in batch.column("kmers"):
+                x = labelled_kmers(np.frombuffer(blob.as_buffer(), "<u4"))
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, x), len(common) - 1)
+                    x = x[np.argsort(np.where(common[at] == x, seen[at], 0), kind="stable")]
+                sizes.append(len(x))
+                firsts.append(x if whole else x[:len(x) - int(np.ceil(SIMILARITY * len(x) - 1e-6)) + 1])
+            taken = [len(x) for x in firsts]
+            rows = pa.array(np.repeat(np.arange(len(taken)), taken))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(firsts) if firsts else np.zeros(0, np.int64)),
+                 batch.column("node").take(rows), batch.column("component").take(rows),
+                 pa.array(np.repeat(np.array(sizes, np.int32), taken)),
+                 pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in taken] or [np.zeros(0, np.int32)]))],
+                ["kmer", "node", "component", "n", "place"])
+
+    return nodes.select("node", "component", "kmers").mapInArrow(run, "kmer long, node long, component long, n int, place int")
+
+
+def remaining_pairs(nodes: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``nodes`` (node, component, kmers) that can be similar and lie in different components.
+
+    Similar texts have a k-mer in common among their first ones. Up to the first common
+    one all k-mers differ, which bounds how far back it can stand in both. The order
+    puts common k-mers last; it comes from a sample and decides only how many pairs are
+    made. The texts of a frequent k-mer are split over many tasks.
+    """
+    none = np.zeros(0, np.int64)
+    step = max(1, nodes.count() // SAMPLE)
+    often = prefixes(nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0), none, none, whole=True) \
+        .groupBy("kmer").count().where("count > 2").orderBy(F.desc("count"), "kmer").limit(ORDERED).toPandas().sort_values("kmer")
+    index = stored(prefixes(nodes, often["kmer"].to_numpy(), often["count"].to_numpy()), "prefixes")
+    met = index.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts"))
+    shared = stored(index.join(met, "kmer"), "prefixes")
+    left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.struct("node", "component", "n", "place").alias("x"))
+    right = shared.select("kmer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                          F.struct("node", "component", "n", "place").alias("y"))
+    both = F.col("x.n") + F.col("y.n")
+    need = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    return left.join(right, ["kmer", "part"]) \
+        .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+               & (need <= F.least("x.n", "y.n")) & (F.col("x.place") + F.col("y.place") <= both - 2 * need)) \
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def link_texts(nodes: DataFrame) -> DataFrame:
     """(node, component) of the similar texts among ``nodes`` (node, sketch, kmers).
 
-    Texts with common sketch values form groups. A group of any size makes a few pairs
-    per member, not all its pairs. Texts of large groups that are not one component by
-    then are grouped anew by more common values, until their groups are connected or small
-    enough to compare every text with every other. Between texts that are all about as
-    similar as the threshold, in a group too large for that, single links can be missed.
+    Texts with common sketch values form groups, and a few pairs per member link most
+    similar texts. Then all pairs that can be similar and are not in one component yet
+    are compared, so no link between two components is missed.
     """
     kmers = nodes.select("node", "kmers")
-    open_ = nodes.select("node", F.col("node").alias("component"), "sketch")
-    links = tried = groups = None
-    for common in COMMON:
-        members = open_.select("node", "component", F.explode(group_keys(F.col("sketch"), common)).alias("key"))
-        shared = members.groupBy("key").agg(
-            F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stored(members.join(shared.where("low < high").select("key", "size"), "key"), "groups")
-        weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-        pairs = candidate_pairs(members.join(weight, "node"))
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs")
-        found = stored(verified(pairs, kmers), "links")
-        links, tried = (links.unionByName(found), tried.unionByName(pairs)) if tried is not None else (found, pairs)
-        if groups is None or not found.isEmpty():
-            groups = stored(components(links), "components")
-        large = members.where(F.col("size") > SMALL).select("key", "node").join(groups, "node", "left") \
-            .withColumn("component", F.coalesce("component", "node"))
-        parted = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low < high").select("key")
-        rest = large.join(parted, "key").select("node", "component").distinct()
-        open_ = stored(rest.join(nodes.select("node", "sketch"), "node"), "open")
-        if open_.isEmpty():
-            break
-    return groups
+    members = nodes.select("node", F.col("node").alias("component"), F.explode(group_keys(F.col("sketch"))).alias("key"))
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "key"), "groups")
+    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    tried = stored(candidate_pairs(members.join(weight, "node")), "pairs")
+    links = stored(verified(tried, kmers), "links")
+    groups = components(links)
+    parted = stored(kmers.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "parted")
+    pairs = stored(remaining_pairs(parted).join(tried, ["a", "b"], "left_anti"), "pairs")
+    found = stored(verified(pairs, kmers), "links")
+    return groups if found.isEmpty() else components(links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:

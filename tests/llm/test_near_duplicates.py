@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from retailstar.llm import near_texts, near_vectors
 from retailstar.llm.common import components
+from retailstar.llm.words import slices
 
 
 def kept(a, b):
@@ -60,6 +62,30 @@ def test_edited_copies_share_a_class_and_others_do_not(spark):
     assert near_texts.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_links_in_a_large_group_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "PART", 16, raising=False)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(160):  # most pairs of copies are just too different, some just similar enough
+        text = list(base)
+        for at in rng.sample(range(200), 3):
+            text[at] = f"edit{i}"
+        texts.append(" ".join(text))
+    part = next(slices(pa.array(texts)))
+    kmers, first = near_texts.shingles(part)
+    short = [(kmers[i:j] >> np.uint64(32)).astype("<u4") for i, j in zip(first, first[1:])]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and near_texts.similar(short[i], short[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert 1 < len(set(want)) < len(texts)
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_texts.near_duplicates(docs).collect()} == dict(enumerate(want))
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE", 16)
     rng = np.random.default_rng(1)
