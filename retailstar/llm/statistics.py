@@ -41,7 +41,8 @@ def count_slice(part: Slice) -> np.ndarray:
     covered = np.zeros(len(hashes), bool)
     if len(hashes) > 2:
         three = mix(mix(hashes[:-2]) + hashes[1:-1]) ^ (hashes[2:] * np.uint64(3)) ^ text[owner[2:]]
-        again = repeated(three) & (owner[:-2] == owner[2:])
+        again = owner[:-2] == owner[2:]  # windows that run into the next text don't count
+        again[again] = repeated(three[again])
         for shift in range(3):
             covered[shift:len(hashes) - 2 + shift] |= again
     in_order = np.sort((owner.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))

@@ -41,6 +41,7 @@ def test_only_maximal_conversations_are_rendered(spark):
 def test_counts_equal_a_plain_count():
     rng = random.Random(5)
     texts = ["".join(rng.choice("ab A#\n\t é!\x1c") for _ in range(rng.randrange(80))) for _ in range(300)] + [None, ""]
+    texts += ["so x", "a b c d x a b"]  # the first one's end and the second one's start read "x a b" too
     for text, got in zip(texts, count_texts(pa.array(texts)).tolist()):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         triples = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
