@@ -3,8 +3,9 @@
 A text is a sequence of five-word k-mers, each labelled with its occurrence number.
 One sketch value samples the k-mers with the smallest hashes and keeps them in text
 order, so it survives small edits but not reordering. Texts that share a value are
-candidates. Two of them are linked if an alignment of their k-mer sequences within a
-diagonal band keeps at least 80 % of all k-mers of both.
+candidates; those it misses are found by a join on each text's first k-mers. Two texts
+are linked if an alignment of their k-mer sequences within a diagonal band keeps at
+least 80 % of all k-mers of both.
 """
 
 from __future__ import annotations
@@ -262,12 +263,15 @@ def remaining_pairs(nodes: DataFrame) -> DataFrame:
     none = np.zeros(0, np.int64)
     step = max(1, nodes.count() // SAMPLE)
     often = prefixes(nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0), none, none, whole=True) \
-        .groupBy("kmer").count().where("count > 2").orderBy(F.desc("count"), "kmer").limit(ORDERED).toPandas().sort_values("kmer")
+        .groupBy("kmer").count().where("count > 2").orderBy(F.desc("count"), "kmer").limit(ORDERED) \
+        .toPandas().sort_values("kmer")
     index = stored(prefixes(nodes, often["kmer"].to_numpy(), often["count"].to_numpy()), "prefixes")
-    met = index.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")) \
+    met = index.groupBy("kmer").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts"))
     shared = stored(index.join(met, "kmer"), "prefixes")
-    left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.struct("node", "component", "n", "place").alias("x"))
+    left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
+                         F.struct("node", "component", "n", "place").alias("x"))
     right = shared.select("kmer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                           F.struct("node", "component", "n", "place").alias("y"))
     both = F.col("x.n") + F.col("y.n")
