@@ -32,6 +32,8 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Tokens of known words that a worker keeps, and bytes of text it tokenises at once.
 CACHED_TOKENS = 1_000_000
 TOKENISED_BYTES = 1 << 20
+#: New words encoded as one text: long texts take longer by the byte, and so do single words.
+JOINED = 100
 
 #: Bytes of a row group, and rows and bytes of a page. A reader of one document decodes one page per column.
 ROW_GROUP_BYTES, PAGE_ROWS, PAGE_BYTES = 32 << 20, 256, 256 << 10
@@ -46,6 +48,7 @@ class SegmentTokenizer:
     """
 
     def __init__(self, vocabulary: str, end: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.end = end
         known = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -66,9 +69,10 @@ class SegmentTokenizer:
         self.ends, self.used = [np.array([0, 1])], 1
 
     def learn(self, segments: list[bytes]) -> None:
-        """Encode new segments in one call; the ids' byte lengths tell where each segment's ids end."""
-        text = b"".join(segments).decode("utf-8", "replace")
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        """Encode new segments, many to a text; the ids' byte lengths tell where each segment's ids end."""
+        texts = [b"".join(segments[i:i + JOINED]).decode("utf-8", "replace") for i in range(0, len(segments), JOINED)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
         if len(segments) == 1:
             ends = np.array([len(ids)])
         else:

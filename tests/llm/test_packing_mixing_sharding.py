@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -21,7 +22,6 @@ def test_pieces_hold_the_tokenizer_s_ids_and_fill_sequences_without_gaps(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)] + [(None, "no id", "s"), (2, "one", "s")], DOCS)
     rows = packing.pack_documents(docs, capacity=32).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc = defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append(r)
@@ -56,6 +56,20 @@ def test_packing_needs_as_few_sequences_as_trying_everything(lengths):
     assert sum((Counter({s: n * k for s, k in Counter(f).items()}) for f, n in packed.items()), Counter()) == Counter(lengths)
 
 
+def test_sequences_that_can_be_filled_exactly_are():
+    assert list(packing.completions({5: 1, 4: 1, 3: 1, 2: 1}, 10, 3)) == [(5, 3, 2), (5, 4)]
+    for seed in range(40):
+        rng, counts = random.Random(seed), Counter()
+        for _ in range(20):
+            cuts = [0, *sorted(rng.sample(range(1, 1024), rng.randrange(1, 6))), 1024]
+            counts.update(b - a for a, b in zip(cuts, cuts[1:]))
+        assert packing.pack_lengths(counts, 1024).total() == 20
+
+
+def test_packing_nothing(spark):
+    assert packing.pack_documents(spark.createDataFrame([], DOCS)).collect() == []
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (1 + i % 7), s) for i, s in enumerate(["a"] * 300 + ["b"] * 200 + ["c"] * 5 + [None] * 40)]
     docs = spark.createDataFrame(rows + [(None, None, "d"), (1, "w", "d")], DOCS)
