@@ -10,109 +10,21 @@ fillings with their repetitions, then places every piece in parallel.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.common import positions, salts, stored, table
-from retailstar.llm.words import slices
-
-#: How the vocabulary's authors split text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Tokens of known words that a worker keeps, and bytes of text it tokenises at once.
-CACHED_TOKENS = 1_000_000
-TOKENISED_BYTES = 1 << 20
+from retailstar.llm.tokens import default_vocabulary, shared_tokenizer
 
 Filling = tuple[int, ...]  # the lengths of the pieces of one sequence
 
 
-class SegmentTokenizer:
-    """Token ids of whole batches; each different word is encoded once per worker.
-
-    The split pattern never joins text across a space that precedes a visible
-    character, so texts are cut there and the parts' ids are put together again.
-    """
-
-    def __init__(self, vocabulary: str, end: int):
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.end = end
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.widths[list(ranks.values())] = [len(b) for b in ranks]
-        self.reset()
-        # A segment may start at a space before these bytes; the leads of Unicode spaces are left out.
-        self.visible = np.arange(256) > 0x20
-        self.visible[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
-
-    def reset(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.full(1 << 16, self.end, np.uint32)
-        self.ends, self.used = [np.array([0, 1])], 1
-
-    def learn(self, segments: list[bytes]) -> None:
-        """Encode new segments in one call; the ids' byte lengths tell where each segment's ids end."""
-        ids = np.array(self.encode(b"".join(segments).decode("utf-8", "replace")), np.uint32)
-        if len(segments) == 1:
-            ends = np.array([len(ids)])
-        else:
-            ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(s) for s in segments])) + 1
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.ends.append(self.used + ends)
-        self.used += len(ids)
-
-    def batch(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(index of the first text, all ids, bounds of each text's ids), each text closed by the end id."""
-        for part in slices(texts, TOKENISED_BYTES):
-            if self.used > CACHED_TOKENS:
-                self.reset()
-            data, n = part.data, len(part.data)
-            cut = np.zeros(n, bool)  # a space and then a visible character
-            cut[:-1] = (data[:-1] == 0x20) & self.visible[data[1:]]
-            spaced = cut.copy()
-            cut[part.bounds[:-1][part.bounds[:-1] < n]] = True
-            starts = np.flatnonzero(cut)
-            ends = np.append(starts[1:], n)
-            distinct, where, back = np.unique(part.hashes(starts, ends), return_index=True, return_inverse=True)
-            raw, known = data.tobytes(), self.known
-            found = np.fromiter(map(known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
-            new = np.flatnonzero(found < 0)
-            # Those that start with a space can be encoded side by side, a text's first word can't.
-            side = spaced[starts[where[new]]]
-            for group in (new[side], *new[~side, None]):
-                if len(group):
-                    found[group] = len(known) + 1 + np.arange(len(group))
-                    known.update(zip(distinct[group].tolist(), found[group].tolist()))
-                    self.learn([raw[s:e] for s, e in zip(starts[where[group]].tolist(), ends[where[group]].tolist())])
-            first = np.searchsorted(starts, part.bounds)
-            order = np.insert(found[back], first[1:], 0)  # entry 0 holds the end id
-            self.ends = [np.concatenate(self.ends)]
-            begins = self.ends[0]
-            lengths = (begins[1:] - begins[:-1])[order]
-            stops = np.concatenate([[0], np.cumsum(lengths)])
-            ids = self.ids[np.repeat(begins[order] - stops[:-1], lengths) + np.arange(stops[-1])]
-            yield part.first, ids, stops[first + np.arange(len(first))]
-
-
-@lru_cache(1)
-def shared_tokenizer(vocabulary: str, end: int) -> SegmentTokenizer:
-    """One tokenizer per Python worker, so that its words serve the worker's next tasks too."""
-    return SegmentTokenizer(vocabulary, end)
-
-
 def cut_documents(docs: DataFrame, capacity: int, vocabulary: str, end: int = 2, key: str = "doc_id") -> DataFrame:
     """Rows (key, piece, start, length, ids): each document's tokens in pieces of at most ``capacity``.
 
@@ -178,46 +90,55 @@ def fewest(counts: dict[int, int], capacity: int) -> int:
     return best
 
 
-def covers(larger: Filling, smaller: Filling) -> bool:
-    """Whether ``smaller``'s pieces fit in the places of ``larger``'s, which makes it the worse choice."""
-    places = sorted(larger)
-    for piece in sorted(smaller, reverse=True):
-        at = next((i for i, p in enumerate(places) if p >= piece), None)
-        if at is None:
-            return False
-        places[at] -= piece
-        places.sort()
-    return True
-
-
-def completions(counts: dict[int, int], sizes: list[int], room: int, most_waste: int, width: int) -> list[Filling]:
-    """Undominated ways to fill ``room``, least waste first; ``sizes`` in descending order."""
-    found: dict[Filling, int] = {}
-    for first in sizes:
-        if first > room or not counts[first]:
-            continue
-        filling, left, used = [], room, Counter()
-        for size in (first, *sizes):
-            while size <= min(left, first) and used[size] < counts[size]:
-                filling.append(size)
-                used[size] += 1
-                left -= size
-                if size == first and len(filling) == 1:
-                    break
-            if left < sizes[-1]:
-                break
-        if left <= most_waste:
-            found[tuple(filling)] = left
-        if len(found) >= 4 * width and left == 0:
-            break
-    kept: list[Filling] = []
-    for filling in sorted(found, key=lambda f: (found[f], -f[0])):
-        if len(kept) < width and not any(covers(k, filling) for k in kept):
-            kept.append(filling)
-    return kept or ([()] if room <= most_waste else [])
-
-
-def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 4000, width: int = 4) -> Counter[Filling]:
+def dominated(filling: Filling, waste: int, counts: dict[int, int]) -> bool:
+    """Whether a piece left out could take the place of smaller ones: what they leave over packs no worse."""
+    sums, used = 1, Counter(filling)
+    for size in filling:
+        sums |= sums << size
+    for size, n in counts.items():
+        if n > used[size]:
+            near = sums >> max(0, size - waste) & ((1 << min(size, waste) + 1) - 1)
+            if used[size]:
+                near &= ~(1 << min(size, waste))  # a piece doesn't replace its equal
+            if size <= waste or near:
+                return True
+    return False
+
+
+def completions(counts: dict[int, int], room: int, most_waste: int) -> Iterator[Filling]:
+    """All undominated ways to fill ``room`` with up to ``most_waste`` left over, least waste and largest pieces first."""
+    sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
+    whole = (1 << room + 1) - 1
+    reached = [1]  # bit n: some of the sizes from here on add up to n
+    for size in reversed(sizes):
+        sums, left, step = reached[-1], min(counts[size], room // size), 1
+        while left:
+            step = min(step, left)
+            sums |= sums << step * size & whole
+            left -= step
+            step *= 2
+        reached.append(sums)
+    reached.reverse()
+
+    def fill(i: int, left: int) -> Iterator[Filling]:
+        if not left:
+            yield ()
+            return
+        while i < len(sizes) and reached[i] >> left & 1:
+            size = sizes[i]
+            i += 1
+            for n in range(min(counts[size], left // size), 0, -1):
+                if reached[i] >> left - n * size & 1:
+                    for rest in fill(i, left - n * size):
+                        yield (size,) * n + rest
+
+    for waste in range(min(most_waste, room) + 1):
+        for filling in fill(0, room - waste):
+            if not dominated(filling, waste, counts):
+                yield filling
+
+
+def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 4000) -> Counter[Filling]:
     """Fillings and their repetitions for ``counts`` pieces of each length.
 
     The search stops when it meets the lower bound or after ``nodes`` fillings,
@@ -242,14 +163,14 @@ def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 4000, width
             stack.pop(), path_waste.pop()
             continue
         if choices is None:
-            sizes = sorted(left, reverse=True)
-            after = left | {sizes[0]: left[sizes[0]] - 1}
-            choices = [(sizes[0], *c) for c in completions(after, sizes, capacity - sizes[0], allowed, width)]
+            largest = max(left)
+            choices = completions(left | {largest: left[largest] - 1}, capacity - largest, allowed)
             stack[-1] = (left, made, choices, taken)
-        if not choices or allowed < 0:
+        completion = next(choices, None) if allowed >= 0 else None
+        if completion is None:
             stack.pop(), path_waste.pop()
             continue
-        filling = choices.pop(0)
+        filling = (max(left), *completion)
         need = Counter(filling)
         many = min(left[s] // n for s, n in need.items())
         waste = capacity - sum(filling)
@@ -301,10 +222,6 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
         .select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-
-
 def pack_documents(docs: DataFrame, capacity: int = 1024, vocabulary: str | None = None) -> DataFrame:
     """The documents' pieces with their token ids, sequence and offset."""
     pieces = cut_documents(docs, capacity, vocabulary or default_vocabulary())
