@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions import parse as P
@@ -137,11 +137,16 @@ def core_users(profiles: DataFrame, cards: DataFrame, jobs: DataFrame | None = N
 
 # --------------------------------------------------------------------------- orders
 
-def chunked_order_rows(orders: DataFrame) -> DataFrame:
-    """Order rows the weekly loader considers: an ID, and a valid ISO date prefix."""
+def qualifies() -> Column:
+    """Whether the weekly loader considers an order row: an ID, and a valid ISO date prefix."""
     td = F.col("transaction_date")
-    return orders.filter(F.col("order_id").isNotNull() & (F.col("order_id") != "")
-                         & td.isNotNull() & (td != "") & P.iso_prefix_date(td).isNotNull())
+    return (F.col("order_id").isNotNull() & (F.col("order_id") != "")
+            & td.isNotNull() & (td != "") & P.iso_prefix_date(td).isNotNull())
+
+
+def chunked_order_rows(orders: DataFrame) -> DataFrame:
+    """Order rows the weekly loader considers."""
+    return orders.filter(qualifies())
 
 
 def _first_side(side: DataFrame, cols: list[str], key: str = "order_id") -> DataFrame:
@@ -163,7 +168,11 @@ def enrich_orders_chunked(best: DataFrame, delays: DataFrame, merchants: DataFra
     d = _first_side(delays, ["delay_in_days"])
     m = _first_side(merchants, ["merchant_id", "staff_id"])
     c = _first_side(campaigns, ["campaign_id", "availed"])
-    df = best.join(d, "order_id", "left").join(m, "order_id", "left").join(c, "order_id", "left")
+    return typed_orders(best.join(d, "order_id", "left").join(m, "order_id", "left").join(c, "order_id", "left"))
+
+
+def typed_orders(df: DataFrame, *carried: str) -> DataFrame:
+    """Typed orders from rows that hold the chosen text of every order and side column, and ``_sid``."""
     ts = P.parse_timestamp("transaction_date")
     delay = P.parse_delay("delay_in_days")
     df = df.select(
@@ -175,12 +184,12 @@ def enrich_orders_chunked(best: DataFrame, delays: DataFrame, merchants: DataFra
         ts.alias("transaction_date"),
         F.col("estimated_arrival").alias("_eta_text"),
         delay.alias("delay_in_days"),
-        P.parse_availed_lenient("availed").alias("availed"))
+        P.parse_availed_lenient("availed").alias("availed"), *carried)
     df = df.withColumn("estimated_arrival", P.resolve_eta("_eta_text", "transaction_date")) \
         .withColumn("is_delayed", F.col("delay_in_days") > 0) \
         .withColumn("actual_arrival", F.when(F.col("delay_in_days") > 0,
                                              P.add_days("estimated_arrival", "delay_in_days")))
-    return df.select(*ORDER_COLUMNS)
+    return df.select(*ORDER_COLUMNS, *carried)
 
 
 def core_orders_chunked(orders: DataFrame, delays: DataFrame, merchants: DataFrame,
@@ -259,18 +268,21 @@ def core_line_items_chunked(prices: DataFrame, products: DataFrame, orders: Data
                                       F.col("_row")], "_n")
     r = number_within(r, "order_id", [F.col("_ingested_at"), F.col("product_id").asc_nulls_last(),
                                       F.col("_row")], "_n")
-    lines = p.join(r.select("order_id", "_n", "product_id"), ["order_id", "_n"], "left")
+    lines = typed_lines(p.join(r.select("order_id", "_n", "product_id"), ["order_id", "_n"], "left"))
+    return dedupe_first(lines, "line_item_id").select(*LINE_COLUMNS)
+
+
+def typed_lines(paired: DataFrame) -> DataFrame:
+    """Typed lines with a positive price from paired rows; ``_n`` is a row's rank in its raw order ID, ``_row`` stays."""
     sid = T.strip_text("order_id")
-    lines = lines.select(
+    lines = paired.select(
         F.concat(sid, F.lit("_item_"), (F.col("_n") - 1).cast("string")).alias("line_item_id"),
         sid.alias("order_id"),
         T.null_if_in(T.strip_text("product_id"), CHUNKED_PRODUCT_PLACEHOLDERS).alias("product_id"),
         P.parse_quantity_lenient("quantity").alias("quantity"),
         P.parse_money("price").alias("price"),
         "_row")
-    lines = lines.filter(F.col("price").isNotNull() & (F.col("price") > 0)) \
-        .withColumn("price", P.to_money("price"))
-    return dedupe_first(lines, "line_item_id").select(*LINE_COLUMNS)
+    return lines.filter(F.col("price").isNotNull() & (F.col("price") > 0)).withColumn("price", P.to_money("price"))
 
 
 def batch_line_candidates(prices: DataFrame, products: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
         (dow >= 6).alias("is_weekend"))
 
 
-def _calendar_key(c) -> F.Column:
-    # Equivalent to a lookup in dim_date: the calendar is one contiguous range.
+def calendar_key(c) -> F.Column:
+    """``YYYYMMDD`` of a date in the calendar, like a lookup in dim_date; NULL outside it."""
     return P.date_key_in(c, CALENDAR_START, CALENDAR_END)
 
 
@@ -102,8 +102,8 @@ def fact_orders(orders: DataFrame, users: DataFrame, merchants: DataFrame, staff
                 start_key: int | F.Column = 1) -> DataFrame:
     """One delivery fact per order: date keys, party keys, delay and late flag."""
     f = orders.select("order_id", "user_id", "merchant_id", "staff_id",
-                      _calendar_key("transaction_date").alias("order_date_key"),
-                      _calendar_key("estimated_arrival").alias("estimated_arrival_date_key"),
+                      calendar_key("transaction_date").alias("order_date_key"),
+                      calendar_key("estimated_arrival").alias("estimated_arrival_date_key"),
                       F.coalesce("delay_in_days", F.lit(0)).alias("delay_in_days"),
                       F.coalesce("is_delayed", F.lit(False)).alias("is_delayed"))
     f = lookup_surrogate(f, users, "user_id", "user_key")
@@ -126,7 +126,7 @@ def sales_rows(lines: DataFrame, orders: DataFrame, users: DataFrame, products:
     are resolved on the orders (fewer rows than lines) before the one join
     with the lines; only the product key is looked up per line.
     """
-    o = orders.select("order_id", _calendar_key("transaction_date").alias("order_date_key"),
+    o = orders.select("order_id", calendar_key("transaction_date").alias("order_date_key"),
                       "user_id", "merchant_id", "staff_id", "campaign_id")
     o = lookup_surrogate(o, users, "user_id", "user_key")
     o = lookup_surrogate(o, merchants, "merchant_id", "merchant_key")
@@ -173,7 +173,7 @@ def response_rows(orders: DataFrame, lines: DataFrame, core_campaigns: DataFrame
     total = F.coalesce(F.col("order_total"), F.lit(0).cast("decimal(10,2)"))
     gross, discount, net = P.campaign_amounts(total, F.col("_pct"), F.coalesce("availed", F.lit(False)))
     f = f.select("order_id", "user_id", "merchant_id", "campaign_id",
-                 _calendar_key("transaction_date").alias("transaction_date_key"),
+                 calendar_key("transaction_date").alias("transaction_date_key"),
                  gross.alias("order_total_amount"), discount.alias("order_discount_amount"),
                  net.alias("order_net_amount"))
     f = lookup_surrogate(f, users, "user_id", "user_key")

@@ -99,3 +99,12 @@ class TableStore:
         # The partition folder is written on its own, so overwriting it never
         # touches the partitions it was computed from.
         new.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COLUMN}={batch_id}")
+
+    def write_partition(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write an increment's rows into partition ``_batch_id = batch_id`` and return them as stored.
+
+        A replayed increment overwrites its own rows and touches no others.
+        """
+        path = f"{self.path(name)}/{BATCH_COLUMN}={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from retailstar.plans import ods
 from retailstar.streaming.backfill import chunked_backfill, load_ledger
-from retailstar.streaming.increments import lines_by_load_time, orders_by_load_time
+from retailstar.streaming.feed import ORDER_TABLES, feed_schema, to_feed
+from retailstar.streaming.history import END_OF_LOAD, History
+from retailstar.streaming.loader import OrderStreamLoader, start_order_stream
 from retailstar.plans.warehouse import Warehouse
 from test_rules import staged
 
@@ -64,9 +67,8 @@ def one_at_a_time(spark, tables):
     orders, lines = {}, {}
     for t in T:
         now = {k: upto(v, t) for k, v in tables.items()}
-        new_rows = now["ops_orders_raw"].filter(F.col("_ingested_at") == F.lit(t))
-        built = ods.core_orders_chunked(new_rows, now["ops_order_delays_raw"], now["ent_order_merchants_raw"],
-                                        now["mkt_campaign_transactions_raw"])
+        built = ods.core_orders_chunked(now["ops_orders_raw"], now["ops_order_delays_raw"],
+                                        now["ent_order_merchants_raw"], now["mkt_campaign_transactions_raw"])
         for r in built.collect():
             orders.setdefault(r["order_id"], tuple(r))
         built = ods.core_line_items_chunked(now["ops_order_item_prices_raw"], now["ops_order_item_products_raw"],
@@ -76,19 +78,44 @@ def one_at_a_time(spark, tables):
     return orders, lines
 
 
-def test_load_time_rules_equal_increments_one_at_a_time(spark):
+def stored(loader):
+    return ({r["order_id"]: tuple(r) for r in loader.table("core_orders").select(*ods.ORDER_COLUMNS).collect()},
+            {r["line_item_id"]: tuple(r) for r in loader.table("core_line_items").select(*ods.LINE_COLUMNS).collect()})
+
+
+def test_load_dates_take_effect_as_a_whole_however_their_rows_arrive(spark, tmp_path):
     tables = feed(spark)
+    # Two more orders (made up) whose IDs differ in padding only, so that they share line numbers.
+    more = staged(spark, "ops_order_item_prices_raw", [
+        {"order_id": "C", "price": "4.00", "quantity": "1", "_ingested_at": T[4], "_row": 60},
+        {"order_id": "C", "price": "6.00", "quantity": "1", "_ingested_at": T[4], "_row": 61}])
+    tables["ops_order_item_prices_raw"] = tables["ops_order_item_prices_raw"].unionByName(more)
     orders, lines = one_at_a_time(spark, tables)
-    got = orders_by_load_time(tables["ops_orders_raw"], tables["ops_order_delays_raw"],
-                              tables["ent_order_merchants_raw"], tables["mkt_campaign_transactions_raw"])
-    assert {r["order_id"]: tuple(r)[:-1] for r in got.collect()} == orders
-    got = lines_by_load_time(tables["ops_order_item_prices_raw"], tables["ops_order_item_products_raw"],
-                             tables["ops_orders_raw"])
-    assert {r["line_item_id"]: tuple(r)[:-1] for r in got.collect()} == lines
     # The late delay of A is not applied, B's early delay is; A's late product stays unattached.
     assert orders["A"][8] == 0 and orders["B"][8] == 1
     assert lines["A_item_1"][2] is None and lines["A_item_0"][2] == "P1"
 
+    rows = [tuple(r) for r in to_feed({t: tables[t] for t in ORDER_TABLES}).collect()]
+    at = feed_schema().names.index("_ingested_at")
+    end = tuple({0: END_OF_LOAD, at: T[4] + dt.timedelta(days=1)}.get(i) for i in range(len(feed_schema())))
+    one_by_one = sorted(rows, key=lambda r: (r[at], -r[-1]))  # within a date, the last rows come first
+    for name, deliveries in {"at_once": [[*reversed(rows), end]], "parts": [one_by_one[:4], one_by_one[4:11], one_by_one[11:], [end]]}.items():
+        watch, loader = str(tmp_path / name / "in"), OrderStreamLoader(spark, str(tmp_path / name / "state"))
+        for part in deliveries:
+            spark.createDataFrame(part, feed_schema()).coalesce(1).write.mode("append").parquet(watch)
+            start_order_stream(spark, watch, str(tmp_path / name / "progress"), loader, available_now=True).awaitTermination()
+        assert stored(loader) == (orders, lines)
+
+
+def test_history_of_a_huge_order_stays_small():
+    history = History()
+    history.apply([["ops_orders_raw", "A", 0, 0, True, 0, "U", None, "2024-01-01"]])
+    for day in range(20):
+        prices = [["ops_order_item_prices_raw", "A", day, 1000 * day + i, True, 100, "1.00", "1", None] for i in range(1000)]
+        products = [["ops_order_item_products_raw", "A", day, 1000 * day + i, False, 0, "P", None, None] for i in range(1000)]
+        assert len(history.apply(prices + products)) == 1000
+    assert history.totals()["lines"] == 20_000 and len(json.dumps(history.data)) < 10_000
+
 
 def test_backfill_equals_weekly_rules(spark, small):
     w = Warehouse.shared(spark, small)
