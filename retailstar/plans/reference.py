@@ -12,9 +12,9 @@ import re
 
 
 def registry() -> dict[str, str]:
-    from retailstar.plans import analytics, chunks, ods, quality, reports, star
+    from retailstar.plans import analytics, baskets, chunks, history, ods, quality, reports, star
     out: dict[str, str] = {}
-    for module in (ods, star, reports, analytics, chunks, quality):
+    for module in (ods, star, reports, analytics, baskets, history, chunks, quality):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out
 

@@ -192,11 +192,6 @@ def sample_by_key(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     return df.orderBy(key).limit(n)
 
 
-def page_rows(df: DataFrame, key: str, limit: int, offset: int = 0) -> DataFrame:
-    """One ordered page of rows, for browsing a table in pages."""
-    return df.orderBy(key).offset(offset).limit(limit)
-
-
 def sample_dimension_rows(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     """The first ``n`` product-dimension rows by surrogate key, for inspection."""
     return sample_by_key(Warehouse.shared(spark, source)["dim_product"], "product_key", n)

@@ -119,9 +119,11 @@ FACT_SALES_COLUMNS = ["sales_key", "order_id", "line_item_id", "order_date_key",
 
 
 def sales_rows(lines: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame,
-               merchants: DataFrame, staff: DataFrame, campaigns: DataFrame) -> DataFrame:
+               merchants: DataFrame, staff: DataFrame, campaigns: DataFrame, keep_lines: bool = False) -> DataFrame:
     """Sales facts without the surrogate ``sales_key``: lines of stored orders only.
 
+    With ``keep_lines`` lines without an order stay too, and amounts get room for any line.
+
     The user, merchant, staff and campaign keys belong to the order, so they
     are resolved on the orders (fewer rows than lines) before the one join
     with the lines; only the product key is looked up per line.
@@ -133,21 +135,22 @@ def sales_rows(lines: DataFrame, orders: DataFrame, users: DataFrame, products:
     o = lookup_surrogate(o, staff, "staff_id", "staff_key")
     o = lookup_surrogate(o, campaigns, "campaign_id", "campaign_key")
     o = o.select("order_id", "order_date_key", "user_key", "merchant_key", "staff_key", "campaign_key")
-    f = lines.join(o, "order_id", "inner").select(
+    amount = F.coalesce("quantity", F.lit(0)) * F.coalesce("price", F.lit(0))
+    f = lines.join(o, "order_id", "left" if keep_lines else "inner").select(
         "order_id", "line_item_id", "product_id", "order_date_key", "user_key", "merchant_key", "staff_key",
         "campaign_key",
         F.col("quantity").alias("quantity_sold"),
         F.col("price").alias("unit_price"),
-        P.to_money(F.coalesce("quantity", F.lit(0)) * F.coalesce("price", F.lit(0))).alias("sale_amount"))
+        (amount.cast("decimal(20,2)") if keep_lines else P.to_money(amount)).alias("sale_amount"))
     f = lookup_surrogate(f, products, "product_id", "product_key")
     return f.select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"])
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame,
                merchants: DataFrame, staff: DataFrame, campaigns: DataFrame,
-               start_key: int | F.Column = 1) -> DataFrame:
-    """One sales fact per line of a stored order, at the line's own price."""
-    f = sales_rows(lines, orders, users, products, merchants, staff, campaigns)
+               start_key: int | F.Column = 1, keep_lines: bool = False) -> DataFrame:
+    """One sales fact per line of a stored order (with ``keep_lines``, per line), at the line's own price."""
+    f = sales_rows(lines, orders, users, products, merchants, staff, campaigns, keep_lines)
     return assign_surrogate_keys(f, ["line_item_id"], "sales_key", start=start_key) \
         .select(*FACT_SALES_COLUMNS)
 
@@ -255,6 +258,8 @@ LEFT JOIN dim_merchant m ON m.merchant_id = o.merchant_id
 LEFT JOIN dim_staff s ON s.staff_id = o.staff_id
 LEFT JOIN dim_campaign c ON c.campaign_id = o.campaign_id
 """
+    out["fact_sales_batch"] = out["fact_sales"].replace("_chunked l JOIN core_orders_chunked", "_batch l LEFT JOIN core_orders_batch") \
+        .replace(Q.to_money('coalesce(l.quantity, 0) * coalesce(l.price, 0)'), "CAST(l.quantity * l.price AS DECIMAL(20,2))")
     out["fact_campaign_response"] = f"""
 WITH a AS (SELECT * FROM core_orders_chunked WHERE campaign_id IS NOT NULL),
 t AS (SELECT order_id, sum(quantity * price) AS total FROM core_line_items_chunked GROUP BY order_id),

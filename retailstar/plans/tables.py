@@ -97,10 +97,17 @@ def fact_sales(spark: SparkSession, source: str) -> DataFrame:
     return Warehouse.shared(spark, source).table("fact_sales")
 
 
+def fact_sales_batch(spark: SparkSession, source: str) -> DataFrame:
+    """One sales fact per bulk-loader line, written with the order facts by the bulk loader's rules."""
+    w = Warehouse.shared(spark, source, profile="batch")
+    w.table("fact_orders")
+    return w.table("fact_sales")
+
+
 def fact_campaign_response(spark: SparkSession, source: str) -> DataFrame:
     """One fact per campaign-attributed order (availed or not): gross, discount, net."""
     return Warehouse.shared(spark, source).table("fact_campaign_response")
 
 
 # Jobs of this module that take (spark, staging folder).
-JOBS = ['core_products', 'core_users', 'core_merchants', 'core_staff', 'core_campaigns', 'core_orders_chunked', 'core_orders_batch', 'core_line_items_chunked', 'core_line_items_batch', 'dim_user', 'dim_product', 'dim_merchant', 'dim_staff', 'dim_campaign', 'dim_date', 'fact_orders', 'fact_sales', 'fact_campaign_response']
+JOBS = ['core_products', 'core_users', 'core_merchants', 'core_staff', 'core_campaigns', 'core_orders_chunked', 'core_orders_batch', 'core_line_items_chunked', 'core_line_items_batch', 'dim_user', 'dim_product', 'dim_merchant', 'dim_staff', 'dim_campaign', 'dim_date', 'fact_orders', 'fact_sales', 'fact_sales_batch', 'fact_campaign_response']

@@ -138,7 +138,7 @@ _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
                                               w["dim_staff"]),
     "fact_sales": lambda w: star.fact_sales(w["core_line_items"], w["core_orders"], w["dim_user"],
                                             w["dim_product"], w["dim_merchant"], w["dim_staff"],
-                                            w["dim_campaign"]),
+                                            w["dim_campaign"], keep_lines=w.profile == "batch"),
     "fact_campaign_response": lambda w: star.fact_campaign_response(
         w["core_orders"], w["core_line_items"], w["core_campaigns"], w["dim_user"],
         w["dim_merchant"], w["dim_campaign"]),
