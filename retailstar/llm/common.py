@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`stored` whose tables are removed in the end.
+
+    Results that outlive the workspace have to be stored elsewhere before it closes.
+    """
+    folder = scratch_path(spark, "work")
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        path = f"{folder}/{label}-{uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def salts(spark: SparkSession) -> int:
     """How many buckets a hot group is split into: as many as a shuffle has partitions."""
     return max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -56,8 +78,16 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     aggregated on the map side and joined back, so a hub with very many links is
     never gathered. Every round's links are written, so none is computed twice.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a <> b").distinct(), label)
+    with workspace(links.sparkSession) as keep:
+        edges = stored(rooted(links, keep, label), label)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+        .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+
+
+def rooted(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame], label: str) -> DataFrame:
+    """Links (a, b) that lead every node of ``links`` but the roots straight to its component's smallest node."""
+    edges = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                 .where("a <> b").distinct(), label)
 
     def lowest(e: DataFrame) -> DataFrame:
         return e.groupBy("a").agg(F.min("b").alias("low"))
@@ -72,7 +102,6 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
             .where("a <> b").distinct()
         small = large.join(lowest(large), "a")
-        edges = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                       .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct(), label)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-        .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        edges = keep(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                     .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct(), label)
+    return edges

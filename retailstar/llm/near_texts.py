@@ -10,14 +10,14 @@ least 80 % of all k-mers of both.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import components, stored, table
+from retailstar.llm.common import components, stored, table, workspace
 from retailstar.llm.statistics import repeated
 from retailstar.llm.words import Slice, mix, slices, words
 
@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 #: Sketch values per text, and k-mers per value. Texts of similarity 0.8 share a value
 #: with probability of about 0.8**3.
 VALUES, SAMPLED = 20, 3
-NEXT = (1, 2, 3)
+NEXT = (1,)
 
 #: Texts chosen by hash that all others of a large group are compared with.
 LEADERS = 3
@@ -142,7 +142,7 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """Rows (row, id, h1, h2, sketch, kmers) of docs with (row, id, text); ``kmers`` holds 32-bit hashes."""
+    """Rows (row, id, h1, h2, n, sketch, kmers) of docs with (row, id, text); ``kmers`` holds 32-bit hashes."""
     kind = dict(docs.dtypes)["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,25 +158,32 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 rows = batch.slice(part.first, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in ("row", "id", "h1", "h2")),
-                     pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64)), blob],
-                    ["row", "id", "h1", "h2", "sketch", "kmers"])
+                     pa.array(np.diff(first)), pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64)), blob],
+                    ["row", "id", "h1", "h2", "n", "sketch", "kmers"])
 
     hashed = docs.withColumn("text", F.coalesce("text", F.lit(""))) \
         .select("row", "id", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("2nd"), "text").alias("h2"))
-    return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, sketch array<long>, kmers binary")
+    return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, n long, sketch array<long>, kmers binary")
 
 
 def verified(pairs: DataFrame, kmers: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar."""
+    """The pairs (a, b) of nodes whose texts are similar. ``pairs`` and ``kmers`` (node, n, kmers) are stored tables.
+
+    Pairs whose lengths rule it out are dropped first, and only the texts of the others are moved.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [similar(np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4"))
                     for x, y in zip(batch.column("ka"), batch.column("kb"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = kmers.select(F.col("node").alias("a"), F.col("kmers").alias("ka"))
-    right = kmers.select(F.col("node").alias("b"), F.col("kmers").alias("kb"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "ka", "kb").mapInArrow(run, "a long, b long")
+    sizes = kmers.select("node", "n")
+    near = pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a") \
+        .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b") \
+        .where(F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb") - 1e-6).select("a", "b")
+    left = kmers.select(F.col("node").alias("a"), F.col("kmers").alias("ka")).join(near.select("a").distinct(), "a", "left_semi")
+    right = kmers.select(F.col("node").alias("b"), F.col("kmers").alias("kb")).join(near.select("b").distinct(), "b", "left_semi")
+    return near.join(left, "a").join(right, "b").select("a", "b", "ka", "kb").mapInArrow(run, "a long, b long")
 
 
 def group_keys(sketch: Column) -> Column:
@@ -184,7 +191,7 @@ def group_keys(sketch: Column) -> Column:
 
     Two common values of 20 single out similar texts much better than one does: texts
     that only share a passage rarely meet. Those of similarity 0.8 share ten values
-    on average, and miss all 60 pairs once in two thousand times.
+    on average, and rarely miss all 20 pairs; :func:`remaining_pairs` finds those that do.
     """
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1)), lambda i: F.array(*[
         F.xxhash64(i, F.lit(n), F.get(sketch, i), F.get(sketch, (i + step) % VALUES)) for n, step in enumerate(NEXT)])))
@@ -252,7 +259,7 @@ def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool
     return nodes.select("node", "component", "kmers").mapInArrow(run, "kmer long, node long, component long, n int, place int")
 
 
-def remaining_pairs(nodes: DataFrame) -> DataFrame:
+def remaining_pairs(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """All pairs (a, b) of ``nodes`` (node, component, kmers) that can be similar and lie in different components.
 
     Similar texts have a k-mer in common among their first ones. Up to the first common
@@ -265,11 +272,12 @@ def remaining_pairs(nodes: DataFrame) -> DataFrame:
     often = prefixes(nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0), none, none, whole=True) \
         .groupBy("kmer").count().where("count > 2").orderBy(F.desc("count"), "kmer").limit(ORDERED) \
         .toPandas().sort_values("kmer")
-    index = stored(prefixes(nodes, often["kmer"].to_numpy(), often["count"].to_numpy()), "prefixes")
-    met = index.groupBy("kmer").agg(
-        F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts"))
-    shared = stored(index.join(met, "kmer"), "prefixes")
+    index = prefixes(nodes, often["kmer"].to_numpy(), often["count"].to_numpy())
+    # Most k-mers stand in one component only. They are counted away before a row is written.
+    met = keep(index.groupBy("kmer").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts")), "shared")
+    shared = keep(index.join(met, "kmer"), "prefixes")
     left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
                          F.struct("node", "component", "n", "place").alias("x"))
     right = shared.select("kmer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
@@ -282,24 +290,23 @@ def remaining_pairs(nodes: DataFrame) -> DataFrame:
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
-def link_texts(nodes: DataFrame) -> DataFrame:
-    """(node, component) of the similar texts among ``nodes`` (node, sketch, kmers).
+def link_texts(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, kmers), a stored table.
 
     Texts with common sketch values form groups, and a few pairs per member link most
     similar texts. Then all pairs that can be similar and are not in one component yet
     are compared, so no link between two components is missed.
     """
-    kmers = nodes.select("node", "kmers")
     members = nodes.select("node", F.col("node").alias("component"), F.explode(group_keys(F.col("sketch"))).alias("key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "key"), "groups")
+    members = keep(members.join(sizes, "key"), "groups")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    tried = stored(candidate_pairs(members.join(weight, "node")), "pairs")
-    links = stored(verified(tried, kmers), "links")
+    tried = keep(candidate_pairs(members.join(weight, "node")), "pairs")
+    links = keep(verified(tried, nodes), "links")
     groups = components(links)
-    parted = stored(kmers.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "parted")
-    pairs = stored(remaining_pairs(parted).join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = stored(verified(pairs, kmers), "links")
+    parted = nodes.select("node", "kmers").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pairs = keep(remaining_pairs(parted, keep).join(tried, ["a", "b"], "left_anti"), "pairs")
+    found = keep(verified(pairs, nodes), "links")
     return groups if found.isEmpty() else components(links.unionByName(found))
 
 
@@ -311,13 +318,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     one document per class, the one with the smallest key (null last), also where
     keys repeat.
     """
-    sketched = stored(sketch_texts(docs.select("row", F.col(key).alias("id"), "text")), "sketched")
-    texts = stored(sketched.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
-    nodes = stored(sketched.join(texts.select(F.col("node").alias("row")), "row")
-                   .where(F.size("sketch") > 0).select(F.col("row").alias("node"), "sketch", "kmers"), "texts")
-    classes = texts.join(link_texts(nodes), "node", "left") \
-        .select("h1", "h2", F.coalesce("component", "node").alias("class"))
-    rows = stored(sketched.select("row", "id", "h1", "h2").join(classes, ["h1", "h2"]), "classes")
+    with workspace(docs.sparkSession) as keep:
+        sketched = keep(sketch_texts(docs.select("row", F.col(key).alias("id"), "text")), "sketched")
+        texts = keep(sketched.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
+        first = texts.select(F.col("node").alias("row"))
+        nodes = sketched.where("n > 0").join(first, "row", "left_semi").select(F.col("row").alias("node"), "n", "sketch", "kmers")
+        classes = texts.join(link_texts(nodes, keep), "node", "left") \
+            .select("h1", "h2", F.coalesce("component", "node").alias("class"))
+        rows = stored(sketched.select("row", "id", "h1", "h2").join(classes, ["h1", "h2"]).drop("h1", "h2"), "classes")
     first = rows.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
     return rows.join(first, "class").select(
         "row", F.col("id").alias(key), F.col("first.id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"))
