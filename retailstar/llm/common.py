@@ -13,20 +13,25 @@ from retailstar.session import scratch_path
 
 #: A word: a run of characters outside space and the controls 0x09-0x0D.
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_GROUP_BYTES = 16 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it as written. A task buffers one small row group, also of long texts."""
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written table.
 
     Cuts the lineage: later steps read the files, also after an executor is lost.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, scratch_path(df.sparkSession, label))
 
 
 @contextmanager
@@ -38,9 +43,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFr
     folder = scratch_path(spark, "work")
 
     def keep(df: DataFrame, label: str) -> DataFrame:
-        path = f"{folder}/{label}-{uuid4().hex[:12]}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return written(df, f"{folder}/{label}-{uuid4().hex[:12]}")
 
     try:
         yield keep

@@ -10,6 +10,7 @@ least 80 % of all k-mers of both.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -109,13 +110,23 @@ def kept_kmers(a: np.ndarray, b: np.ndarray, need: int) -> int:
     kept, need = head + tail, need - head - tail
     if need <= 0 and not (len(a) and len(b)):
         return kept
-    shared = np.intersect1d(a, b)
-    if min(np.isin(a, shared).sum(), np.isin(b, shared).sum()) < max(need, 0):
+    coarse = a.dtype == np.uint8
+    if coarse:
+        shared = np.minimum(np.bincount(a, minlength=256), np.bincount(b, minlength=256)).sum()
+    else:
+        both = np.intersect1d(a, b)
+        shared = min(np.isin(a, both).sum(), np.isin(b, both).sum())
+    if shared < need:
         return 0
     up, down = len(b) - max(need, 0), len(a) - max(need, 0)  # k-mers that b and a may drop
-    places: dict[int, int] = {}
-    for i, x in enumerate(a.tolist()):
-        places[x] = places.get(x, 0) | 1 << i
+    # Where each value stands in a: few values stand in many places, and many values in few.
+    places: dict[int, list[int]] = {}
+    masks: dict[int, int] = {}
+    if coarse:
+        masks = {x: int.from_bytes(np.packbits(a == x, bitorder="little").tobytes(), "little") for x in np.unique(a).tolist()}
+    else:
+        for i, x in enumerate(a.tolist()):
+            places.setdefault(x, []).append(i)
     column, base, width = 0, 0, 0  # the band covers rows base to base + width of a
     for j, y in enumerate(b.tolist()):
         low, high = max(0, j - up), min(len(a), j + down + 1)
@@ -128,7 +139,12 @@ def kept_kmers(a: np.ndarray, b: np.ndarray, need: int) -> int:
         if high - base > width:
             column |= ((1 << (high - base - width)) - 1) << width
             width = high - base
-        match = (places.get(y, 0) >> base) & column
+        match, at = masks.get(y, 0) >> base, places.get(y, ())
+        for i in range(bisect_left(at, base), len(at)):
+            if at[i] >= base + width:
+                break
+            match |= 1 << (at[i] - base)
+        match &= column
         if match:
             column = ((column + match) | (column - match)) & ((1 << width) - 1)
     kept += width - column.bit_count()
@@ -142,7 +158,10 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """Rows (row, id, h1, h2, n, sketch, kmers) of docs with (row, id, text); ``kmers`` holds 32-bit hashes."""
+    """Rows (row, id, h1, h2, n, sketch, coarse, kmers) of docs with (row, id, text).
+
+    ``kmers`` holds 32-bit hashes, ``coarse`` their lowest bytes.
+    """
     kind = dict(docs.dtypes)["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,36 +173,43 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 short = (kmers >> np.uint64(32)).astype("<u4")
                 blob = pa.Array.from_buffers(pa.binary(), len(part), [
                     None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(short)])
+                coarse = pa.Array.from_buffers(pa.binary(), len(part), [
+                    None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(short.astype(np.uint8))])
                 offsets = np.concatenate([[0], np.cumsum(full)]).astype(np.int32) * VALUES
                 rows = batch.slice(part.first, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in ("row", "id", "h1", "h2")),
-                     pa.array(np.diff(first)), pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64)), blob],
-                    ["row", "id", "h1", "h2", "n", "sketch", "kmers"])
+                     pa.array(np.diff(first)), pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64)), coarse, blob],
+                    ["row", "id", "h1", "h2", "n", "sketch", "coarse", "kmers"])
 
     hashed = docs.withColumn("text", F.coalesce("text", F.lit(""))) \
         .select("row", "id", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("2nd"), "text").alias("h2"))
-    return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, n long, sketch array<long>, kmers binary")
+    return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, n long, sketch array<long>, coarse binary, kmers binary")
 
 
-def verified(pairs: DataFrame, kmers: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar. ``pairs`` and ``kmers`` (node, n, kmers) are stored tables.
+def verified(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The pairs (a, b) of nodes whose texts are similar; ``pairs`` and ``texts`` (node, n, coarse, kmers) are stored tables.
 
-    Pairs whose lengths rule it out are dropped first, and only the texts of the others are moved.
+    Most pairs are ruled out before their texts are moved: by length, and then by one byte of each
+    k-mer. Equal k-mers have equal bytes, so bytes that align too badly settle it.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [similar(np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4"))
-                    for x, y in zip(batch.column("ka"), batch.column("kb"))]
+            keep = [similar(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind))
+                    for x, y in zip(batch.column("x"), batch.column("y"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sizes = kmers.select("node", "n")
+    def aligned(some: DataFrame, column: str, kind: str) -> DataFrame:
+        left, right = (texts.select(F.col("node").alias(s), F.col(column).alias(t)).join(some.select(s).distinct(), s, "left_semi")
+                       for s, t in (("a", "x"), ("b", "y")))
+        return some.join(left, "a").join(right, "b").select("a", "b", "x", "y") \
+            .mapInArrow(lambda batches: run(batches, kind), "a long, b long")
+
+    sizes = texts.select("node", "n")
     near = pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a") \
         .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b") \
         .where(F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb") - 1e-6).select("a", "b")
-    left = kmers.select(F.col("node").alias("a"), F.col("kmers").alias("ka")).join(near.select("a").distinct(), "a", "left_semi")
-    right = kmers.select(F.col("node").alias("b"), F.col("kmers").alias("kb")).join(near.select("b").distinct(), "b", "left_semi")
-    return near.join(left, "a").join(right, "b").select("a", "b", "ka", "kb").mapInArrow(run, "a long, b long")
+    return aligned(keep(aligned(keep(near, "near"), "coarse", "u1"), "near"), "kmers", "<u4")
 
 
 def group_keys(sketch: Column) -> Column:
@@ -291,7 +317,7 @@ def remaining_pairs(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame
 
 
 def link_texts(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, kmers), a stored table.
+    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, coarse, kmers), a stored table.
 
     Texts with common sketch values form groups, and a few pairs per member link most
     similar texts. Then all pairs that can be similar and are not in one component yet
@@ -302,11 +328,11 @@ def link_texts(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) ->
     members = keep(members.join(sizes, "key"), "groups")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
     tried = keep(candidate_pairs(members.join(weight, "node")), "pairs")
-    links = keep(verified(tried, nodes), "links")
+    links = keep(verified(tried, nodes, keep), "links")
     groups = components(links)
     parted = nodes.select("node", "kmers").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     pairs = keep(remaining_pairs(parted, keep).join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = keep(verified(pairs, nodes), "links")
+    found = keep(verified(pairs, nodes, keep), "links")
     return groups if found.isEmpty() else components(links.unionByName(found))
 
 
@@ -322,7 +348,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         sketched = keep(sketch_texts(docs.select("row", F.col(key).alias("id"), "text")), "sketched")
         texts = keep(sketched.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
         first = texts.select(F.col("node").alias("row"))
-        nodes = sketched.where("n > 0").join(first, "row", "left_semi").select(F.col("row").alias("node"), "n", "sketch", "kmers")
+        nodes = sketched.where("n > 0").join(first, "row", "left_semi").select(F.col("row").alias("node"), "n", "sketch", "coarse", "kmers")
         classes = texts.join(link_texts(nodes, keep), "node", "left") \
             .select("h1", "h2", F.coalesce("component", "node").alias("class"))
         rows = stored(sketched.select("row", "id", "h1", "h2").join(classes, ["h1", "h2"]).drop("h1", "h2"), "classes")

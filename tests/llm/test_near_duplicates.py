@@ -34,6 +34,9 @@ def test_banded_alignment_decides_like_a_full_one():
         b = np.array(b or [1], "<u4")
         same = kept(a.tolist(), b.tolist())
         assert near_texts.similar(a, b) == (same / (len(a) + len(b) - same) >= 0.8 - 1e-12)
+        short, other = a.astype(np.uint8), b.astype(np.uint8)
+        same = kept(short.tolist(), other.tolist())
+        assert near_texts.similar(short, other) == (same / (len(a) + len(b) - same) >= 0.8 - 1e-12)
 
 
 def test_edited_copies_share_a_class_and_others_do_not(spark):
