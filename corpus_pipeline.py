@@ -2,21 +2,33 @@
 
 Every stage takes (spark, docs, folder) and returns a DataFrame, which is stored
 before the next stage reads it. ``folder`` holds the tables ``documents`` and
-``labels``. All stages but the last return the columns of ``documents``.
+``labels``. All stages but the last return the columns of ``documents``, whatever their names.
+Null and empty texts are judged like others, repeated rows each count, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm import classifier, common, mixing, near_texts, packing, rules
 
 
+def kept_by(judge: Callable[[DataFrame], DataFrame], verdict: str, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` marks as kept in its column ``verdict``; a column of that name stays as it is."""
+    aside = verdict
+    while aside in docs.columns:
+        aside += "_"
+    judged = judge(docs.withColumnRenamed(verdict, aside)).where(f"{verdict}.kept")
+    return judged.select(*[F.col(aside).alias(c) if c == verdict else F.col(c) for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects."""
     model = classifier.fit_classifier(docs, common.table(spark, folder, "labels"))
-    return classifier.classify(docs, model).where("quality.kept").select(*docs.columns)
+    return kept_by(lambda d: classifier.classify(d, model), "quality", docs)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,14 +38,15 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     too few bad ones by now to tell them from good ones.
     """
     forest = rules.fit_rules(common.table(spark, folder, "documents"), common.table(spark, folder, "labels"))
-    return rules.judge(docs, forest).where("rules.kept").select(*docs.columns)
+    return kept_by(lambda d: rules.judge(d, forest), "rules", docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    classes = near_texts.near_duplicates(numbered.select(F.col("_row").alias("row"), "doc_id", "text"))
-    return numbered.join(classes.where("kept").select(F.col("row").alias("_row")), "_row").select(*docs.columns)
+    # The numbers are stored with the documents: counted again, they could come out differently.
+    numbered = common.stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    classes = near_texts.near_duplicates(numbered.select("row", "doc.doc_id", "doc.text"))
+    return numbered.join(classes.where("kept").select("row"), "row").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
