@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,22 +33,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return written(df, scratch_path(df.sparkSession, label))
 
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Gives a function like :func:`stored` whose tables are removed in the end.
+class Workspace:
+    """Stores tables like :func:`stored`, and removes them by label or, at the end of a ``with`` block, all.
 
-    Results that outlive the workspace have to be stored elsewhere before it closes.
+    Results that outlive the block have to be stored elsewhere before it ends.
     """
-    folder = scratch_path(spark, "work")
 
-    def keep(df: DataFrame, label: str) -> DataFrame:
-        return written(df, f"{folder}/{label}-{uuid4().hex[:12]}")
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, scratch_path(spark, "work")
 
-    try:
-        yield keep
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    def __call__(self, df: DataFrame, label: str) -> DataFrame:
+        return written(df, f"{self.folder}/{label}/{uuid4().hex[:12]}")
+
+    def drop(self, label: str = "") -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{label}".rstrip("/"))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.drop()
 
 
 def salts(spark: SparkSession) -> int:
@@ -81,13 +85,13 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     aggregated on the map side and joined back, so a hub with very many links is
     never gathered. Every round's links are written, so none is computed twice.
     """
-    with workspace(links.sparkSession) as keep:
+    with Workspace(links.sparkSession) as keep:
         edges = stored(rooted(links, keep, label), label)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
 
 
-def rooted(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame], label: str) -> DataFrame:
+def rooted(links: DataFrame, keep: Workspace, label: str) -> DataFrame:
     """Links (a, b) that lead every node of ``links`` but the roots straight to its component's smallest node."""
     edges = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a <> b").distinct(), label)

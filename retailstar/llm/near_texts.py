@@ -11,14 +11,14 @@ least 80 % of all k-mers of both.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import components, stored, table, workspace
+from retailstar.llm.common import Workspace, components, stored, table
 from retailstar.llm.statistics import repeated
 from retailstar.llm.words import Slice, mix, slices, words
 
@@ -187,7 +187,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, n long, sketch array<long>, coarse binary, kmers binary")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, keep: Workspace) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar; ``pairs`` and ``texts`` (node, n, coarse, kmers) are stored tables.
 
     Most pairs are ruled out before their texts are moved: by length, and then by one byte of each
@@ -285,7 +285,7 @@ def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool
     return nodes.select("node", "component", "kmers").mapInArrow(run, "kmer long, node long, component long, n int, place int")
 
 
-def remaining_pairs(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def remaining_pairs(nodes: DataFrame, keep: Workspace) -> DataFrame:
     """All pairs (a, b) of ``nodes`` (node, component, kmers) that can be similar and lie in different components.
 
     Similar texts have a k-mer in common among their first ones. Up to the first common
@@ -316,8 +316,8 @@ def remaining_pairs(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
-def link_texts(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, coarse, kmers), a stored table.
+def link_texts(nodes: DataFrame, keep: Workspace) -> DataFrame:
+    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, coarse, kmers), stored as "nodes" and dropped when done.
 
     Texts with common sketch values form groups, and a few pairs per member link most
     similar texts. Then all pairs that can be similar and are not in one component yet
@@ -328,11 +328,13 @@ def link_texts(nodes: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) ->
     members = keep(members.join(sizes, "key"), "groups")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
     tried = keep(candidate_pairs(members.join(weight, "node")), "pairs")
+    keep.drop("groups")
     links = keep(verified(tried, nodes, keep), "links")
     groups = components(links)
-    parted = nodes.select("node", "kmers").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parted = keep(nodes.drop("sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "parted")
+    keep.drop("nodes")
     pairs = keep(remaining_pairs(parted, keep).join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = keep(verified(pairs, nodes, keep), "links")
+    found = keep(verified(pairs, parted, keep), "links")
     return groups if found.isEmpty() else components(links.unionByName(found))
 
 
@@ -344,14 +346,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     one document per class, the one with the smallest key (null last), also where
     keys repeat.
     """
-    with workspace(docs.sparkSession) as keep:
+    with Workspace(docs.sparkSession) as keep:
         sketched = keep(sketch_texts(docs.select("row", F.col(key).alias("id"), "text")), "sketched")
-        texts = keep(sketched.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
-        first = texts.select(F.col("node").alias("row"))
-        nodes = sketched.where("n > 0").join(first, "row", "left_semi").select(F.col("row").alias("node"), "n", "sketch", "coarse", "kmers")
+        hashes = keep(sketched.select("row", "id", "h1", "h2"), "hashes")
+        texts = keep(hashes.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
+        nodes = keep(sketched.where("n > 0").join(texts.select(F.col("node").alias("row")), "row", "left_semi")
+                     .select(F.col("row").alias("node"), "n", "sketch", "coarse", "kmers"), "nodes")
+        keep.drop("sketched")
         classes = texts.join(link_texts(nodes, keep), "node", "left") \
             .select("h1", "h2", F.coalesce("component", "node").alias("class"))
-        rows = stored(sketched.select("row", "id", "h1", "h2").join(classes, ["h1", "h2"]).drop("h1", "h2"), "classes")
+        rows = stored(hashes.join(classes, ["h1", "h2"]).drop("h1", "h2"), "classes")
     first = rows.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
     return rows.join(first, "class").select(
         "row", F.col("id").alias(key), F.col("first.id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"))
