@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import parse as P
-from retailstar.plans.warehouse import DIMENSIONS, FACTS, STAGING_TABLES, Warehouse
+from retailstar.plans.warehouse import DIMENSIONS, FACTS, STAGING_TABLES, Warehouse, build_warehouse
+from retailstar.session import scratch_path
 
 SUM20 = "decimal(20,2)"
 
@@ -265,14 +266,16 @@ def campaign_revenue_summary(spark: SparkSession, source: str) -> DataFrame:
     return campaign_revenue_summary_of(w["fact_campaign_response"], w["dim_campaign"])
 
 
+def load_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table of a finished load: its layer, name and size."""
+    return row_counts(tables, _layer)
+
+
 def build_warehouse_report(spark: SparkSession, source: str) -> DataFrame:
-    """Run the whole load in one call; one row per table built, with its size and location."""
-    from retailstar.plans.warehouse import build_warehouse
-    from retailstar.session import scratch_path
+    """Run the load from staging tables in one call; one row per table built, with its size and location."""
     out = scratch_path(spark, "warehouse-build")
-    counts = row_counts(build_warehouse(spark, source, out), _layer)
-    return counts.withColumn("location", F.when(F.col("layer") != "staging",
-                                                F.concat(F.lit(f"{out}/"), F.col("table_name"))))
+    return load_report(build_warehouse(spark, source, out)).withColumn(
+        "location", F.when(F.col("layer") != "staging", F.concat(F.lit(f"{out}/"), F.col("table_name"))))
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -1,20 +1,23 @@
 """Wiring: every warehouse table built lazily from a folder of staging tables.
 
 :class:`Warehouse` knows how each table derives from the others and builds
-each one at most once per instance. :func:`build_warehouse` runs the whole
-load and writes every layer with :class:`retailstar.sources.store.TableStore`.
+each one at most once per instance. :func:`build_warehouse` runs the load from
+staging tables and writes every layer with :class:`retailstar.sources.store.TableStore`;
+:func:`load_department_files` starts from the departments' files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailstar.plans import ods, star
 from retailstar.session import apply_defaults, scratch_path
-from retailstar.sources.raw import STAGING_COLUMNS, read_staging
+from retailstar.sources.raw import DEPARTMENT_TABLES, STAGING_COLUMNS, empty_staging, read_staging
+from retailstar.sources.staging import stage_department
 from retailstar.sources.store import TableStore, list_status
 
 STAGING_TABLES = [t for t in STAGING_COLUMNS if t != "cust_user_jobs_raw"]
@@ -156,3 +159,29 @@ def build_warehouse(spark: SparkSession, source: str, out_dir: str | None = None
     store = TableStore(spark, out_dir) if out_dir else None
     wh = Warehouse(spark, source, profile=profile, store=store)
     return wh.all_tables()
+
+
+def load_department_files(spark: SparkSession, folders: Mapping[str, str], run_ts: dt.datetime, out_dir: str | None = None,
+                          profile: str = "chunked", trust_pickle: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The whole load in one call: department files to staging, operational tables, dimensions and facts.
+
+    ``folders`` names the folder of each department (see ``DEPARTMENT_TABLES``); the
+    tables of a department that is left out are empty. Returns every table, read back
+    from ``out_dir`` (a fresh folder under the checkpoint folder when not given),
+    and the load summary with one row per file and its ``department``. A file that
+    cannot be read is reported there and does not stop the load; an empty product
+    catalog does.
+    """
+    unknown = set(folders) - set(DEPARTMENT_TABLES)
+    if unknown:
+        raise ValueError(f"unknown departments {sorted(unknown)}")
+    out_dir = out_dir or scratch_path(spark, "warehouse-load")
+    staging = {name: empty_staging(spark, name) for name in STAGING_COLUMNS}
+    summary = spark.createDataFrame([], "department string, file_name string, staging_table string, rows_loaded bigint, status string")
+    for department, folder in folders.items():
+        store = TableStore(spark, f"{out_dir}/staging/{department}")
+        result = stage_department(spark, folder, department, run_ts, store=store, trust_pickle=trust_pickle)
+        staging |= result.tables
+        summary = summary.unionByName(result.summary.withColumn("department", F.lit(department)))
+    warehouse = Warehouse(spark, profile=profile, staging=staging, store=TableStore(spark, f"{out_dir}/warehouse"))
+    return warehouse.all_tables(), summary

@@ -42,6 +42,12 @@ def list_status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted((s.getPath().getName(), s.getModificationTime(), s.getLen()) for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """(path, name, length) of the regular files directly under ``path``, empty ones included."""
+    fs, p = _hadoop_fs(spark, path)
+    return sorted((s.getPath().toString(), s.getPath().getName(), s.getLen()) for s in fs.listStatus(p) if s.isFile())
+
+
 class TableStore:
     """Parquet tables stored as ``<root>/<name>``."""
 

@@ -12,7 +12,11 @@ import zipfile
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from retailstar.plans.warehouse import load_department_files
 from retailstar.session import local_path, scratch_path
+from retailstar.sources.files import discover_files, probe_files, read_csv_group
 from retailstar.sources.staging import route, stage_department
 
 RUN = dt.datetime(2025, 1, 1)
@@ -125,6 +129,70 @@ def test_untidy_files_lose_nothing(spark, tmp_path):
     assert set(status.values()) == {("success", 1)} and len(status) == 4
 
 
+def test_one_odd_file_does_not_hide_the_others(spark, tmp_path):
+    """Equal column names, a delimiter inside a quoted name, and empty files (all made up)."""
+    write(str(tmp_path), "campaign_data_1.csv", b"Campaign ID,campaign_id,discount\nC1,other,1%\n")
+    write(str(tmp_path), "campaign_data_2.csv", b'"Campaign, old ID";campaign_id;discount\nx;C2;2%\n')
+    write(str(tmp_path), "campaign_data_3.csv", b"")
+    write(str(tmp_path), "campaign_data_4.json", b"")
+    staged = stage_department(spark, str(tmp_path), "marketing", RUN)
+    assert {(r.campaign_id, r.discount) for r in staged.tables["mkt_campaigns_raw"].collect()} == {("C1", "1%"), ("C2", "2%")}
+    assert [(r.status, r.rows_loaded) for r in staged.summary.orderBy("file_name").collect()] \
+        == [("success", 1), ("success", 1), ("failed", 0), ("failed", 0)]
+
+
+def test_csv_files_split_over_tasks_unless_values_hold_line_breaks(spark, tmp_path):
+    lines = [f'"o{i}","u""{i}",' for i in range(3000)]
+    write(str(tmp_path), "order_data_1.csv", "\n".join(["order_id,user_id,transaction_date", *lines]).encode())
+    write(str(tmp_path), "order_data_2.csv", b'order_id,user_id,transaction_date\n"p1","two\nlines",""\n')
+    listed = {r.path.rsplit("/", 1)[1]: r for r in probe_files(
+        discover_files(spark, str(tmp_path)).withColumn("format", F.lit("csv"))).collect()}
+    assert {name: r.kinds for name, r in listed.items()} == {"order_data_1.csv": "split", "order_data_2.csv": "whole"}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        first = listed["order_data_1.csv"]
+        assert read_csv_group(spark, [first.path], ",", first.header, whole=False).rdd.getNumPartitions() > 3
+        rows = stage_department(spark, str(tmp_path), "operations", RUN).tables["ops_orders_raw"].orderBy("_row").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.order_id, r.user_id, r.transaction_date, r.raw_index) for r in rows] \
+        == [(f"o{i}", f'u"{i}', None, str(i)) for i in range(3000)] + [("p1", "two\nlines", "", "0")]
+
+
+def test_json_forms(spark, tmp_path):
+    """Records, one record, and columns as objects or lists, with untidy and equal names (made up)."""
+    write(str(tmp_path), "order_data_1.json", b'[{"Order ID": "o1", "user_id": 1.5}, {"order_id": null}]')
+    write(str(tmp_path), "order_data_2.json", b'{"order_id": "o2", "user_id": {"a": 1}}')
+    write(str(tmp_path), "order_data_3.json", b'{"Order-ID": {"0": "o3", "1": "o4"}, "order_id": {"0": "x"}, "user_id": {"1": ""}}')
+    write(str(tmp_path), "order_data_4.json", b'{"order_id": ["o5", "o6"], "user_id": ["u5"]}')
+    write(str(tmp_path), "order_data_5.json", b"[]")
+    staged = stage_department(spark, str(tmp_path), "operations", RUN)
+    assert [(r.order_id, r.user_id) for r in staged.tables["ops_orders_raw"].orderBy("_row").collect()] == [
+        ("o1", "1.5"), (None, None), ("o2", '{"a":1}'), ("o3", None), ("o4", ""), ("o5", "u5"), ("o6", None)]
+    assert {r.status for r in staged.summary.collect()} == {"success"}
+
+
+def test_whole_load_from_department_files(spark, tmp_path):
+    """Two small departments (made up) go through to the facts in one call."""
+    files = {"business/products.csv": "product_id,product_name,product_type,price\nP1,Pen,office,2.00\n",
+             "operations/order_data.csv": "order_id,user_id,estimated_arrival,transaction_date\nO1,U1,3days,2023-01-02\n",
+             "operations/line_item_data_prices.csv": "order_id,price,quantity\nO1,2.50,4pcs\n",
+             "operations/line_item_data_products.csv": "order_id,product_name,product_id\nO1,Pen,P1\n",
+             "operations/order_delays.csv": ""}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    folders = {d: str(tmp_path / d) for d in ("business", "operations")}
+    tables, summary = load_department_files(spark, folders, RUN)
+    sale = tables["fact_sales"].collect()
+    assert [(r.order_id, r.product_key, r.order_date_key, float(r.sale_amount)) for r in sale] == [("O1", 1, 20230102, 10.0)]
+    assert {(r.department, r.file_name) for r in summary.where("status = 'failed'").collect()} == {("operations", "order_delays.csv")}
+    assert tables["dim_staff"].count() == 0
+    with pytest.raises(ValueError):
+        load_department_files(spark, {"sales": str(tmp_path)}, RUN)
+
+
 def test_files_are_routed_by_their_own_columns(spark, tmp_path):
     cards = {"name": {str(i): "x" * 90 for i in range(80)}, "issuing_bank": {"0": "b"}}  # made-up names
     write(str(tmp_path), "export.json", json.dumps(cards).encode())
