@@ -1,4 +1,9 @@
-"""Texts that licence lookup knows: short public licences and common one-line notices."""
+"""Texts that licence lookup knows: public licences and common one-line notices.
+
+Long licences lie as complete text files in ``licence_files``, named by SPDX identifier.
+"""
+
+from pathlib import Path
 
 _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
@@ -45,6 +50,7 @@ Permission is granted to anyone to use this software for any purpose, including
 
 3. This notice may not be removed or altered from any source distribution.
 """,
+    **{file.stem: file.read_text(encoding="utf-8") for file in sorted((Path(__file__).parent / "licence_files").glob("*.txt"))},
     "notice: MIT": "Released under the MIT License.",
     "notice: Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "notice: GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",

@@ -9,6 +9,7 @@ notices stand on a line.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,18 +25,36 @@ SAME = {
     r"non[ -]commercial": "noncommercial",
     r"copyright (holder|owner)": "copyright holder",
     r"\bper cent\b": "percent",
-    r"https?://(www\.)?": "",
+    r"https?://(www\.)?": "http ",
     r"\bv(ersion)?\.? ?(?=\d)": "version ",
 }
 
-#: A line that only says who holds the copyright, and "all rights reserved".
-COPYRIGHT = r"(?m)^\W*(copyright\b|\(c\)|©)[^\n]*(\d{4}|<year>|\[year\])[^\n]*$|^\W*all rights reserved\W*$"
+#: Lines that only say who holds the copyright, with a year or a copyright sign, or "all rights reserved".
+#: No part of the pattern runs across the end of a line.
+COPYRIGHT = (r"(?m)^[^\w\n]*(copyright\b|\(c\)|©)[^\n]*(\d{4}|[<\[{](year|yyyy)[>\]}])[^\n]*$"
+             r"|^[^\w\n]*(copyright *(\(c\)|©)|©)[^\n]*$"
+             r"|^[^\w\n]*(copyright\b[^\n]*)?\ball rights reserved[^\w\n]*$")
+
+#: A first line that only names a licence, such as "The MIT License (MIT)", with text after it.
+TITLE = r"^\s*+(the )?([\w.-]+ ){1,5}licen[cs]e( \([\w. -]{1,40}\)| (version |v)?[\d.]+)?[ \t:\r]*\n(?=[\s\S]*\w)"
+
+#: Numbers and letters of list items, which copies replace with bullets.
+ITEM = r"(?m)^[^\w\n]*(\d{1,2}|[a-z])[.)][ \t]"
+
+#: Names that BSD-style licences put in place of "the copyright holder".
+HOLDER = {
+    r"neither the names? of [^.]{1,300}? nor the names? of (its|any|their|other) ?contributors": "neither name nor contributors",
+    r"provided by [^.]{1,200}? [\"'`“”]*as is\b": "provided as is",
+    r"in no event shall [^.]{1,200}? be liable": "in no event shall holder be liable",
+}
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of a text in one spelling, single-spaced, without copyright lines."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT, " ")
-    for pattern, same in SAME.items():
+    """Lower-case words of a text in one spelling, single-spaced, without title, copyright lines and item numbers."""
+    text = F.regexp_replace(F.lower(text), COPYRIGHT, "")
+    text = F.regexp_replace(F.regexp_replace(text, TITLE, ""), ITEM, " ")
+    text = F.regexp_replace(text, r"\s+", " ")
+    for pattern, same in (SAME | HOLDER).items():
         text = F.regexp_replace(text, pattern, same)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
@@ -45,8 +64,13 @@ def digest(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, known: Mapping[str, str]) -> DataFrame:
-    """One row (digest, licence) per known text; where two names share a text, the first name."""
-    rows = spark.createDataFrame(list(known.items()), "licence string, text string").where(canonical(F.col("text")) != "")
+    """One row (digest, licence) per known text; where two names share a text, the first name.
+
+    The terms of a licence are known with and without what follows their end, such as
+    advice on how to apply them.
+    """
+    texts = {(name, part) for name, text in known.items() for part in (text, re.split(r"(?i)end of terms and conditions", text)[0])}
+    rows = spark.createDataFrame(sorted(texts), "licence string, text string").where(canonical(F.col("text")) != "")
     return rows.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
 
 

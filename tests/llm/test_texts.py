@@ -26,6 +26,20 @@ def test_licences_match_in_any_dress_but_only_whole(spark):
                            (6, None, ()), (7, "ISC", ()), (7, "ISC", ()), (None, None, ())])
 
 
+def test_whole_licence_files_are_known_as_projects_ship_them(spark):
+    """Titles, owners and list marks vary between files (owners made up for the test)."""
+    bsd = KNOWN["BSD-3-Clause"].replace("the copyright holder", "Example Org").replace("1. ", "* ").replace("THE COPYRIGHT HOLDERS", "THE REGENTS")
+    apache = KNOWN["Apache-2.0"]
+    rows = ["The MIT License (MIT)\n\nCopyright (c) Example, Inc. and its affiliates.\n\n" + KNOWN["MIT"],
+            "Copyright 1999 Some One\nAll rights reserved.\n\nMIT License\n\n" + KNOWN["MIT"], "BSD 3-Clause License\n\n" + bsd,
+            apache.replace("[yyyy] [name of copyright owner]", "2021 Example"), apache.split("END OF TERMS AND CONDITIONS")[0],
+            KNOWN["GPL-3.0"].replace("\n", "\r\n"), KNOWN["MPL-2.0"], "MIT License\n", "\n" * 100_000, "-" * 100_000, apache[:5000]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.find_licences(docs).collect()}
+    assert [got[i] for i in range(len(rows))] == ["MIT", "MIT", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "GPL-3.0", "MPL-2.0"] + [None] * 4
+    assert licences.find_licences(docs.limit(0)).collect() == []
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "<|im_end|>x")]  # made-up turns
     rows = [(c, t, *talk[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
