@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.functions import parse as P
-from retailstar.functions.text import is_blank_or_nan, strip_text
+from retailstar.functions.text import is_blank_or_nan, strip_text, title_case
 from retailstar.operators.dedupe import dedupe_first
 from retailstar.operators.numbering import assign_surrogate_keys
 from retailstar.operators.relational import Contract, enforce_contract
@@ -141,12 +141,22 @@ def dense_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
     return assign_surrogate_keys(ids, ["order_id"], "surrogate_key").select("order_id", "surrogate_key")
 
 
+def product_candidates(raw: DataFrame) -> DataFrame:
+    """Every staged product row in the form of the operational table, before any is dropped.
+
+    A price that is no number stays as its text, so that it can be told from a missing one.
+    """
+    return raw.select(strip_text("product_id").alias("product_id"), strip_text("product_name").alias("product_name"),
+                      title_case("product_type").alias("product_type"),
+                      F.coalesce(P.parse_money("price").cast("string"), "price").alias("price"), "_row")
+
+
 def enforce_ods_contracts(spark: SparkSession, source: str) -> DataFrame:
     """Candidate ODS rows checked against their table contracts, with a reason when rejected.
 
-    Products are checked for text lengths and a unique ID; bulk-loader line
-    items for lengths, a unique ID and existing parents (order and product).
-    One row per candidate: table, key, status and reason.
+    Staged product rows are checked for a price that is a number, text lengths and a
+    unique ID (the first row keeps it); bulk-loader line items for lengths, an ID and
+    existing parents (order and product). One row per candidate: table, key, status and reason.
     """
     w = Warehouse.shared(spark, source, profile="batch")
     products = w["core_products"]
@@ -154,13 +164,13 @@ def enforce_ods_contracts(spark: SparkSession, source: str) -> DataFrame:
     lines = ods.batch_line_candidates(w["ops_order_item_prices_raw"], w["ops_order_item_products_raw"])
     product_contract = Contract("core_products", types={"price": "decimal(10,2)"},
                                 lengths={"product_id": 255, "product_name": 255, "product_type": 100},
-                                primary_key=["product_id"])
+                                primary_key=["product_id"], order="_row")
     line_contract = Contract("core_line_items", types={"quantity": "int", "price": "decimal(10,2)"},
                              lengths={"line_item_id": 255}, primary_key=["line_item_id"],
                              foreign_keys={"order_id": (orders, "order_id"),
                                            "product_id": (products, "product_id")})
     out = []
-    for name, df, key, contract in (("core_products", products, "product_id", product_contract),
+    for name, df, key, contract in (("core_products", product_candidates(w["biz_products_raw"]), "product_id", product_contract),
                                     ("core_line_items", lines, "line_item_id", line_contract)):
         ok, bad = enforce_contract(df, contract)
         out.append(ok.select(F.lit(name).alias("table_name"), F.col(key).alias("key"),

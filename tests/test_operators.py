@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from retailstar.operators.dedupe import dedupe_first, dedupe_latest
 from retailstar.operators.numbering import assign_surrogate_keys, number_within
 from retailstar.operators.relational import Contract, enforce_contract, insert_if_absent
+from retailstar.plans.quality import product_candidates
+from retailstar.sources.raw import read_staging
 
 
 def _rows(n=500, hot_share=0.34, seed=7):
@@ -113,3 +115,19 @@ def test_insert_if_absent_takes_each_key_once(spark):
     assert stored.count() == 3
     assert insert_if_absent(new, stored, "k").count() == 0
     assert [r.v for r in insert_if_absent(new, stored.where("k = 1"), "k").orderBy("v").collect()] == ["c", "d"]
+
+
+def test_product_contract_finds_planted_faults(spark, small):
+    """Of the staged products, a repeated ID, a price that is no number and a missing ID (made up) are rejected."""
+    raw = read_staging(spark, small, "biz_products_raw")
+    first = raw.where("product_id is not null").orderBy("_row").first()
+    planted = [(f" {first.product_id} ", "Again", "office", "1.00"), ("NEW-1", "Pen", "office", "cheap"), (None, "Pen", "office", "1.00"),
+               ("NEW-2", "Pen", "office", "$1.00")]
+    rows = spark.createDataFrame([(*p, 10**9 + i) for i, p in enumerate(planted)],
+                                 "product_id string, product_name string, product_type string, price string, _row long")
+    contract = Contract("core_products", types={"price": "decimal(10,2)"}, primary_key=["product_id"], order="_row")
+    candidates = product_candidates(raw.select(*rows.columns).unionByName(rows))
+    ok, bad = enforce_contract(candidates, contract)
+    assert {r._row - 10**9: r.reject_reason for r in bad.where("_row >= 1000000000").collect()} \
+        == {0: "duplicate_key", 1: "type:price", 2: "null_key:product_id"}
+    assert ok.where("_row = 1000000003").count() == 1 and ok.count() + bad.count() == candidates.count()
