@@ -11,7 +11,9 @@ least 80 % of all k-mers of both.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ SAMPLE, ORDERED = 4_000, 200_000
 #: A k-mer's texts are split into parts of about so many.
 PART = 256
 
+#: 64-bit words of a text's parities, and how many are left when they are folded.
+PARITIES, FOLDED = 16, 4
+
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _NONE = np.uint64(2 ** 64 - 1)
 
@@ -93,6 +98,16 @@ def sketches(kmers: np.ndarray, first: np.ndarray) -> np.ndarray:
     return values
 
 
+def parities(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One bit per class of 32-bit k-mer hashes: whether the text has an odd number of them. One row per text that has k-mers.
+
+    Two texts differ in at least as many k-mers as in bits.
+    """
+    starts = first[:-1][np.diff(first) > 0]
+    word, bit = hashes & np.uint32(PARITIES - 1), np.uint64(1) << (hashes >> np.uint32(8) & np.uint32(63)).astype(np.uint64)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), starts) for w in range(PARITIES)], axis=1)
+
+
 def kept_kmers(a: np.ndarray, b: np.ndarray, need: int) -> int:
     """How many k-mers of ``a`` an alignment within the band keeps in ``b``; 0 if under ``need``.
 
@@ -158,9 +173,9 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """Rows (row, id, h1, h2, n, sketch, coarse, kmers) of docs with (row, id, text).
+    """Rows (row, id, h1, h2, n, sketch, parity, coarse, kmers) of docs with (row, id, text).
 
-    ``kmers`` holds 32-bit hashes, ``coarse`` their lowest bytes.
+    ``kmers`` holds 32-bit hashes, ``coarse`` their lowest bytes, ``parity`` their :func:`parities`.
     """
     kind = dict(docs.dtypes)["id"]
 
@@ -171,26 +186,38 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 full = np.diff(first) > 0
                 values = sketches(kmers, first) if full.any() else np.zeros((0, VALUES), np.uint64)
                 short = (kmers >> np.uint64(32)).astype("<u4")
+                odd = parities(short, first) if full.any() else np.zeros((0, PARITIES), np.uint64)
                 blob = pa.Array.from_buffers(pa.binary(), len(part), [
                     None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(short)])
                 coarse = pa.Array.from_buffers(pa.binary(), len(part), [
                     None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(short.astype(np.uint8))])
-                offsets = np.concatenate([[0], np.cumsum(full)]).astype(np.int32) * VALUES
+                offsets = np.concatenate([[0], np.cumsum(full)]).astype(np.int32)
                 rows = batch.slice(part.first, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in ("row", "id", "h1", "h2")),
-                     pa.array(np.diff(first)), pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64)), coarse, blob],
-                    ["row", "id", "h1", "h2", "n", "sketch", "coarse", "kmers"])
+                     pa.array(np.diff(first)), *(pa.ListArray.from_arrays(offsets * x.shape[1], x.ravel().view(np.int64)) for x in (values, odd)), coarse, blob],
+                    ["row", "id", "h1", "h2", "n", "sketch", "parity", "coarse", "kmers"])
 
     hashed = docs.withColumn("text", F.coalesce("text", F.lit(""))) \
         .select("row", "id", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("2nd"), "text").alias("h2"))
-    return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, n long, sketch array<long>, coarse binary, kmers binary")
+    return hashed.mapInArrow(run, f"row long, id {kind}, h1 long, h2 long, n long, sketch array<long>, parity array<long>, coarse binary, kmers binary")
+
+
+def needed(na: Column, nb: Column) -> Column:
+    """How many k-mers two similar texts of ``na`` and ``nb`` k-mers have in common at least."""
+    return F.ceil((na + nb) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+
+
+def can_be_similar(na: Column, nb: Column, x: Sequence[Column], y: Sequence[Column]) -> Column:
+    """Whether two texts are of similar length and their parities ``x`` and ``y`` differ in few enough bits."""
+    differ = reduce(add, (F.bit_count(p.bitwiseXOR(q)) for p, q in zip(x, y)))
+    return (needed(na, nb) <= F.least(na, nb)) & (differ <= na + nb - 2 * needed(na, nb))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, keep: Workspace) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar; ``pairs`` and ``texts`` (node, n, coarse, kmers) are stored tables.
+    """The pairs (a, b) of nodes whose texts are similar; ``pairs`` and ``texts`` (node, n, parity, coarse, kmers) are stored tables.
 
-    Most pairs are ruled out before their texts are moved: by length, and then by one byte of each
+    Most pairs are ruled out before their texts are moved: by length and parities, and then by one byte of each
     k-mer. Equal k-mers have equal bytes, so bytes that align too badly settle it.
     """
     def run(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
@@ -205,10 +232,9 @@ def verified(pairs: DataFrame, texts: DataFrame, keep: Workspace) -> DataFrame:
         return some.join(left, "a").join(right, "b").select("a", "b", "x", "y") \
             .mapInArrow(lambda batches: run(batches, kind), "a long, b long")
 
-    sizes = texts.select("node", "n")
-    near = pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a") \
-        .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b") \
-        .where(F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb") - 1e-6).select("a", "b")
+    left, right = (texts.select(F.col("node").alias(s), F.struct("n", "parity").alias(t)) for s, t in (("a", "x"), ("b", "y")))
+    near = pairs.join(left, "a").join(right, "b").where(can_be_similar(F.col("x.n"), F.col("y.n"), *(
+        [F.get(f"{t}.parity", F.lit(i)) for i in range(PARITIES)] for t in "xy"))).select("a", "b")
     return aligned(keep(aligned(keep(near, "near"), "coarse", "u1"), "near"), "kmers", "<u4")
 
 
@@ -286,12 +312,13 @@ def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool
 
 
 def remaining_pairs(nodes: DataFrame, keep: Workspace) -> DataFrame:
-    """All pairs (a, b) of ``nodes`` (node, component, kmers) that can be similar and lie in different components.
+    """All pairs (a, b) of ``nodes`` (node, component, n, parity, kmers) that can be similar and lie in different components.
 
     Similar texts have a k-mer in common among their first ones. Up to the first common
-    one all k-mers differ, which bounds how far back it can stand in both. The order
-    puts common k-mers last; it comes from a sample and decides only how many pairs are
-    made. The texts of a frequent k-mer are split over many tasks.
+    one all k-mers differ, which bounds how far back it can stand in both. Where the first k-mers
+    of one text end before the other's, all that both have in common are counted, which bounds
+    the rest. The order puts common k-mers last; it comes from a sample and decides only how many
+    pairs are made. The texts of a frequent k-mer are split over many tasks.
     """
     none = np.zeros(0, np.int64)
     step = max(1, nodes.count() // SAMPLE)
@@ -303,21 +330,24 @@ def remaining_pairs(nodes: DataFrame, keep: Workspace) -> DataFrame:
     met = keep(index.groupBy("kmer").agg(
         F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts")), "shared")
-    shared = keep(index.join(met, "kmer"), "prefixes")
-    left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
-                         F.struct("node", "component", "n", "place").alias("x"))
-    right = shared.select("kmer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                          F.struct("node", "component", "n", "place").alias("y"))
-    both = F.col("x.n") + F.col("y.n")
-    need = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
-    return left.join(right, ["kmer", "part"]) \
+    folded = [reduce(Column.bitwiseXOR, (F.get("parity", F.lit(j)) for j in range(i, PARITIES, FOLDED))).alias(f"odd{i}") for i in range(FOLDED)]
+    shared = keep(index.select("kmer", "node", "place").join(met, "kmer")
+                  .join(nodes.select("node", "component", F.col("n").cast("int").alias("n"), *folded), "node"), "prefixes")
+    one = F.struct("node", "component", "n", "place", *[f"odd{i}" for i in range(FOLDED)])
+    left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), one.alias("x"))
+    right = shared.select("kmer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), one.alias("y"))
+    pairs = left.join(right, ["kmer", "part"]) \
         .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-               & (need <= F.least("x.n", "y.n")) & (F.col("x.place") + F.col("y.place") <= both - 2 * need)) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+               & can_be_similar(F.col("x.n"), F.col("y.n"), *([F.col(f"{t}.odd{i}") for i in range(FOLDED)] for t in "xy"))) \
+        .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")) \
+        .agg(F.count(F.lit(1)).alias("common"), F.min(F.col("x.place") + F.col("y.place")).alias("before"))
+    need = needed(F.col("na"), F.col("nb"))
+    rest = F.ceil(SIMILARITY * F.greatest("na", "nb") - 1e-6) - 1  # k-mers behind the first ones
+    return pairs.where((F.col("before") <= F.col("na") + F.col("nb") - 2 * need) & (need <= F.col("common") + rest)).select("a", "b")
 
 
 def link_texts(nodes: DataFrame, keep: Workspace) -> DataFrame:
-    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, coarse, kmers), stored as "nodes" and dropped when done.
+    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, parity, coarse, kmers), stored as "nodes" and dropped when done.
 
     Texts with common sketch values form groups, and a few pairs per member link most
     similar texts. Then all pairs that can be similar and are not in one component yet
@@ -351,7 +381,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         hashes = keep(sketched.select("row", "id", "h1", "h2"), "hashes")
         texts = keep(hashes.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
         nodes = keep(sketched.where("n > 0").join(texts.select(F.col("node").alias("row")), "row", "left_semi")
-                     .select(F.col("row").alias("node"), "n", "sketch", "coarse", "kmers"), "nodes")
+                     .select(F.col("row").alias("node"), "n", "sketch", "parity", "coarse", "kmers"), "nodes")
         keep.drop("sketched")
         classes = texts.join(link_texts(nodes, keep), "node", "left") \
             .select("h1", "h2", F.coalesce("component", "node").alias("class"))

@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from retailstar.llm import near_texts, near_vectors
-from retailstar.llm.common import components
+from retailstar.llm.common import Workspace, components
 from retailstar.llm.words import slices
 
 
@@ -117,3 +118,17 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(300, 300)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}}
+
+
+def test_texts_that_share_a_rare_passage_are_ruled_out_before_they_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "SAMPLE", 1)  # too few texts to tell that the passage is common
+    rng = random.Random(4)
+    passage = [f"p{i}" for i in range(40)]
+    texts = [" ".join([f"t{i}w{j}" for j in range(160)] + passage) for i in range(60)]
+    edited = [w if rng.random() > 0.02 else "edited" for w in texts[7].split()]  # a similar text, to be kept
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate([*texts, " ".join(edited)])], "row long, id long, text string")
+    nodes = near_texts.sketch_texts(docs).select(
+        F.col("row").alias("node"), F.col("row").alias("component"), "n", "parity", "kmers")
+    with Workspace(spark) as keep:
+        pairs = {(r.a, r.b) for r in near_texts.remaining_pairs(keep(nodes, "nodes"), keep).collect()}
+    assert pairs == {(7, 60)}
