@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retailstar.plans import ods
 from retailstar.streaming.backfill import chunked_backfill, load_ledger
 from retailstar.streaming.feed import ORDER_TABLES, feed_schema, to_feed
-from retailstar.streaming.history import END_OF_LOAD, History
+from retailstar.streaming.history import END_OF_LOAD, History, keep_history, usable_rows
 from retailstar.streaming.loader import OrderStreamLoader, start_order_stream
 from retailstar.plans.warehouse import Warehouse
 from test_rules import staged
@@ -107,6 +107,14 @@ def test_load_dates_take_effect_as_a_whole_however_their_rows_arrive(spark, tmp_
         assert stored(loader) == (orders, lines)
 
 
+def test_orders_pass_the_state_step_as_one_text_each(spark, tmp_path):
+    # Every column of an order costs a conversion of its own, for each of very many orders.
+    rows = usable_rows(spark.readStream.schema(feed_schema()).parquet(str(tmp_path)))
+    plan = keep_history(rows)._jdf.queryExecution().analyzed().toString()
+    step = next(line for line in plan.splitlines() if "FlatMapGroupsInPandasWithState" in line)
+    assert "[found#" in step and "change#" not in step
+
+
 def test_history_of_a_huge_order_stays_small():
     history = History()
     history.apply([["ops_orders_raw", "A", 0, 0, True, 0, "U", None, "2024-01-01"]])
