@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from retailstar.plans import ods
+from retailstar.streaming import history as order_history
 from retailstar.streaming.backfill import chunked_backfill, load_ledger
 from retailstar.streaming.feed import ORDER_TABLES, feed_schema, to_feed
 from retailstar.streaming.history import END_OF_LOAD, History, keep_history, usable_rows
@@ -115,6 +116,21 @@ def test_orders_pass_the_state_step_as_one_text_each(spark, tmp_path):
     assert "[found#" in step and "change#" not in step
 
 
+def test_state_step_runs_for_groups_of_orders(spark, tmp_path, monkeypatch):
+    # Each call has a cost of its own, so there must not be one per order and micro-batch.
+    monkeypatch.setattr(order_history, "GROUPS", 3, raising=False)
+    orders = staged(spark, "ops_orders_raw", [
+        {"order_id": f"O{i}", "user_id": "U", "transaction_date": "2024-03-01", "_ingested_at": T[i % 4], "_row": i} for i in range(40)])
+    tables = {t: orders if t == "ops_orders_raw" else staged(spark, t, []) for t in ORDER_TABLES}
+    to_feed(tables).coalesce(1).write.parquet(str(tmp_path / "in"))
+    loader = OrderStreamLoader(spark, str(tmp_path / "state"))
+    query = start_order_stream(spark, str(tmp_path / "in"), str(tmp_path / "progress"), loader, available_now=True)
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 3
+    # The last load date is still open.
+    assert sorted(stored(loader)[0]) == sorted(f"O{i}" for i in range(40) if i % 4 < 3)
+
+
 def test_history_of_a_huge_order_stays_small():
     history = History()
     history.apply([["ops_orders_raw", "A", 0, 0, True, 0, "U", None, "2024-01-01"]])
