@@ -36,10 +36,15 @@ LEADERS = 3
 #: Groups of up to so many texts are compared completely.
 SMALL = 8
 
-#: About so many texts, and at most so many of their k-mers, tell which k-mers are common.
-SAMPLE, ORDERED = 4_000, 200_000
+#: One text in so many, but at least about ``SAMPLE``, and at most ``ORDERED`` of their k-mers tell which k-mers are common.
+#: With a fixed number of texts, k-mers of ever larger groups would count as rare as the table grows.
+RATE, SAMPLE, ORDERED = 16, 4_000, 200_000
 #: A k-mer's texts are split into parts of about so many.
 PART = 256
+#: About so many k-mers are handled at once.
+BATCH = 1 << 17
+#: Bits per k-mer, and at most, of the filter that tells which k-mers can stand in several components.
+FILTER, LARGEST = 8, 1 << 27
 
 #: 64-bit words of a text's parities, and how many are left when they are folded.
 PARITIES, FOLDED = 16, 4
@@ -283,29 +288,54 @@ def labelled_kmers(kmers: np.ndarray) -> np.ndarray:
     return np.sort(mix(ordered | copy.astype(np.uint64) << np.uint64(32))).view(np.int64)
 
 
-def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool = False) -> DataFrame:
+def short_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``BATCH`` k-mers in ``column``, or more if one text has more."""
+    for batch in batches:
+        ends = np.cumsum([len(x.as_buffer()) // 4 for x in batch.column(column)])
+        cuts = np.flatnonzero(np.diff(ends // BATCH)) + 1 if len(ends) else []
+        for start, end in zip([0, *cuts], [*cuts, len(ends)]):
+            yield batch.slice(start, end - start)
+
+
+def kmer_filter(kmers: DataFrame) -> np.ndarray:
+    """A bit map with the bits of all ``kmers`` set, picked by their last bits. Its size is bounded; a full one lets more k-mers pass."""
+    bits = min(LARGEST, max(1 << 15, 1 << (FILTER * kmers.count()).bit_length()))
+    place = F.col("kmer").bitwiseAND(F.lit(bits - 1))
+    found = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part, block in kmers.groupBy(F.shiftright(place, 15).alias("part")) \
+            .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1)))).collect():
+        found[part] = np.frombuffer(block, np.uint8)
+    return found.ravel()
+
+
+def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool = False, only: np.ndarray | None = None) -> DataFrame:
     """Rows (kmer, node, component, n, place): the first k-mers of every text in one order for all texts.
 
     K-mers are ordered by how often they were ``seen``, those not in ``common`` first. A
     similar text lacks at most a fifth of the k-mers, so one more than that are taken.
+    Those that the :func:`kmer_filter` ``only`` rules out are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts, sizes = [], []
+        for batch in short_batches(batches, "kmers"):
+            firsts, places, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
             for blob in batch.column("kmers"):
                 x = labelled_kmers(np.frombuffer(blob.as_buffer(), "<u4"))
                 if len(common):
                     at = np.minimum(np.searchsorted(common, x), len(common) - 1)
                     x = x[np.argsort(np.where(common[at] == x, seen[at], 0), kind="stable")]
                 sizes.append(len(x))
-                firsts.append(x if whole else x[:len(x) - int(np.ceil(SIMILARITY * len(x) - 1e-6)) + 1])
-            taken = [len(x) for x in firsts]
+                x = x if whole else x[:len(x) - int(np.ceil(SIMILARITY * len(x) - 1e-6)) + 1]
+                place = np.arange(len(x), dtype=np.int32)
+                if only is not None:
+                    bit = x & (8 * len(only) - 1)
+                    place = place[(only[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
+                firsts.append(x[place])
+                places.append(place)
+            taken = [len(x) for x in firsts[1:]]
             rows = pa.array(np.repeat(np.arange(len(taken)), taken))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(firsts) if firsts else np.zeros(0, np.int64)),
-                 batch.column("node").take(rows), batch.column("component").take(rows),
-                 pa.array(np.repeat(np.array(sizes, np.int32), taken)),
-                 pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in taken] or [np.zeros(0, np.int32)]))],
+                [pa.array(np.concatenate(firsts)), batch.column("node").take(rows), batch.column("component").take(rows),
+                 pa.array(np.repeat(np.array(sizes, np.int32), taken)), pa.array(np.concatenate(places))],
                 ["kmer", "node", "component", "n", "place"])
 
     return nodes.select("node", "component", "kmers").mapInArrow(run, "kmer long, node long, component long, n int, place int")
@@ -321,17 +351,17 @@ def remaining_pairs(nodes: DataFrame, keep: Workspace) -> DataFrame:
     pairs are made. The texts of a frequent k-mer are split over many tasks.
     """
     none = np.zeros(0, np.int64)
-    step = max(1, nodes.count() // SAMPLE)
+    step = max(1, min(RATE, nodes.count() // SAMPLE))
     often = prefixes(nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0), none, none, whole=True) \
         .groupBy("kmer").count().where("count > 2").orderBy(F.desc("count"), "kmer").limit(ORDERED) \
         .toPandas().sort_values("kmer")
-    index = prefixes(nodes, often["kmer"].to_numpy(), often["count"].to_numpy())
+    order = often["kmer"].to_numpy(), often["count"].to_numpy()
     # Most k-mers stand in one component only. They are counted away before a row is written.
-    met = keep(index.groupBy("kmer").agg(
+    met = keep(prefixes(nodes, *order).groupBy("kmer").agg(
         F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts")), "shared")
     folded = [reduce(Column.bitwiseXOR, (F.get("parity", F.lit(j)) for j in range(i, PARITIES, FOLDED))).alias(f"odd{i}") for i in range(FOLDED)]
-    shared = keep(index.select("kmer", "node", "place").join(met, "kmer")
+    shared = keep(prefixes(nodes, *order, only=kmer_filter(met)).select("kmer", "node", "place").join(met, "kmer")
                   .join(nodes.select("node", "component", F.col("n").cast("int").alias("n"), *folded), "node"), "prefixes")
     one = F.struct("node", "component", "n", "place", *[f"odd{i}" for i in range(FOLDED)])
     left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), one.alias("x"))

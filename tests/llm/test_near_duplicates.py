@@ -132,3 +132,26 @@ def test_texts_that_share_a_rare_passage_are_ruled_out_before_they_are_compared(
     with Workspace(spark) as keep:
         pairs = {(r.a, r.b) for r in near_texts.remaining_pairs(keep(nodes, "nodes"), keep).collect()}
     assert pairs == {(7, 60)}
+
+
+def test_kmers_of_one_component_are_left_out_before_they_are_moved(spark):
+    # Made-up texts: 40 of random words, of which two share most words.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 10**9, 60)) for _ in range(39)]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate([*texts, texts[0] + " more"])], "row long, id long, text string")
+    nodes = near_texts.sketch_texts(docs).select(F.col("row").alias("node"), F.col("row").alias("component"), "n", "parity", "kmers")
+    none = np.zeros(0, np.int64)
+    rows = {(r.kmer, r.node, r.place) for r in near_texts.prefixes(nodes, none, none).collect()}
+    shared = {k for k, node, _ in rows if node == 0} & {k for k, node, _ in rows if node == 39}
+    only = near_texts.kmer_filter(spark.createDataFrame([(k,) for k in shared], "kmer long"))
+    left = {(r.kmer, r.node, r.place) for r in near_texts.prefixes(nodes, none, none, only=only).collect()}
+    assert {r for r in rows if r[0] in shared} <= left <= rows and len(left) < len(rows) / 4
+
+
+def test_long_batches_are_split_by_their_kmers():
+    sizes = [near_texts.BATCH // 2] * 5 + [0, 3 * near_texts.BATCH, 1]
+    batch = pa.RecordBatch.from_pydict({"node": range(len(sizes)), "kmers": [bytes(4 * n) for n in sizes]})
+    parts = list(near_texts.short_batches(iter([batch, batch.slice(0, 0)]), "kmers"))
+    assert [x for p in parts for x in p.column("node").to_pylist()] == list(range(len(sizes)))
+    found = [[len(x.as_py()) // 4 for x in p.column("kmers")] for p in parts]
+    assert all(sum(x) - max(x, default=0) <= near_texts.BATCH for x in found) and len(parts) > 3
