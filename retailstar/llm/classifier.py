@@ -161,19 +161,21 @@ def classify(docs: DataFrame, model: Classifier) -> DataFrame:
     """
     prior, by_text, by_page = model.prior, model.content, model.metadata
 
+    # One step for both: each Python step of a task has a worker process of its own.
     @F.arrow_udf("double")
-    def text_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(by_text.log_odds(content_view(texts)) if by_text else np.full(len(texts), prior))
-
-    @F.pandas_udf("double")
-    def page_odds(m: pd.DataFrame) -> pd.Series:
-        return pd.Series(by_page.log_odds(metadata_view(m)) if by_page else np.full(len(m), prior))
-
-    odds = F.col("_text") + F.col("_page") - prior
-    return docs.withColumn("_text", text_odds("text")).withColumn("_page", page_odds(metadata(docs))) \
+    def log_odds(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, pages in batches:
+            by = [np.full(len(texts), prior)] * 2
+            if by_text:
+                by[0] = by_text.log_odds(content_view(texts))
+            if by_page:
+                by[1] = by_page.log_odds(metadata_view(pd.DataFrame({c: pages.field(c).to_numpy() for c in ("lang", "source", "length")})))
+            yield pa.array(by[0] + by[1] - prior)
+
+    odds = F.col("_odds")
+    return docs.withColumn("_odds", log_odds("text", metadata(docs))) \
         .withColumn("quality", F.struct((1 / (1 + F.exp(-odds))).alias("probability"), (odds >= 0).alias("kept"))) \
-        .drop("_text", "_page")
+        .drop("_odds")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

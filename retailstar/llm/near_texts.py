@@ -308,61 +308,87 @@ def kmer_filter(kmers: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool = False, only: np.ndarray | None = None) -> DataFrame:
-    """Rows (kmer, node, component, n, place): the first k-mers of every text in one order for all texts.
+def ordered(batches: Iterator[pa.RecordBatch], common: np.ndarray, seen: np.ndarray, whole: bool = False) -> Iterator[pa.RecordBatch]:
+    """The batches with ``firsts`` instead of ``kmers``: the first k-mers of every text in one order for all texts.
 
     K-mers are ordered by how often they were ``seen``, those not in ``common`` first. A
     similar text lacks at most a fifth of the k-mers, so one more than that are taken.
-    Those that the :func:`kmer_filter` ``only`` rules out are left out.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_batches(batches, "kmers"):
-            firsts, places, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
-            for blob in batch.column("kmers"):
-                x = labelled_kmers(np.frombuffer(blob.as_buffer(), "<u4"))
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, x), len(common) - 1)
-                    x = x[np.argsort(np.where(common[at] == x, seen[at], 0), kind="stable")]
-                sizes.append(len(x))
-                x = x if whole else x[:len(x) - int(np.ceil(SIMILARITY * len(x) - 1e-6)) + 1]
-                place = np.arange(len(x), dtype=np.int32)
-                if only is not None:
-                    bit = x & (8 * len(only) - 1)
-                    place = place[(only[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
-                firsts.append(x[place])
-                places.append(place)
-            taken = [len(x) for x in firsts[1:]]
-            rows = pa.array(np.repeat(np.arange(len(taken)), taken))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(firsts)), batch.column("node").take(rows), batch.column("component").take(rows),
-                 pa.array(np.repeat(np.array(sizes, np.int32), taken)), pa.array(np.concatenate(places))],
-                ["kmer", "node", "component", "n", "place"])
-
-    return nodes.select("node", "component", "kmers").mapInArrow(run, "kmer long, node long, component long, n int, place int")
-
-
-def remaining_pairs(nodes: DataFrame, keep: Workspace) -> DataFrame:
+    for batch in short_batches(batches, "kmers"):
+        firsts, others = [], [c for c in batch.schema.names if c != "kmers"]
+        for blob in batch.column("kmers"):
+            x = labelled_kmers(np.frombuffer(blob.as_buffer(), "<u4"))
+            if len(common):
+                at = np.minimum(np.searchsorted(common, x), len(common) - 1)
+                x = x[np.argsort(np.where(common[at] == x, seen[at], 0), kind="stable")]
+            firsts.append((x if whole else x[:len(x) - int(np.ceil(SIMILARITY * len(x) - 1e-6)) + 1]).tobytes())
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(firsts, pa.binary())], [*others, "firsts"])
+
+
+def placed(batches: Iterator[pa.RecordBatch], only: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows (kmer, node, component, place) of :func:`ordered` batches, without k-mers that the :func:`kmer_filter` ``only`` rules out."""
+    for batch in short_batches(batches, "firsts"):
+        taken = [len(x.as_buffer()) // 8 for x in batch.column("firsts")]
+        kmers = np.frombuffer(b"".join(x.as_buffer() for x in batch.column("firsts")), np.int64)
+        rows = np.repeat(np.arange(len(taken)), taken)
+        place = (np.arange(len(rows)) - np.repeat(np.cumsum(taken) - taken, taken)).astype(np.int32)
+        if only is not None:
+            bit = kmers & (8 * len(only) - 1)
+            left = (only[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            kmers, rows, place = kmers[left], rows[left], place[left]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(kmers), batch.column("node").take(pa.array(rows)), batch.column("component").take(pa.array(rows)), pa.array(place)],
+            ["kmer", "node", "component", "place"])
+
+
+PLACED = "kmer long, node long, component long, place int"
+
+
+def first_kmers(nodes: DataFrame, common: np.ndarray, seen: np.ndarray) -> DataFrame:
+    """``nodes`` with their first k-mers, :func:`ordered`, in ``firsts`` instead of all in ``kmers``."""
+    return nodes.mapInArrow(lambda batches: ordered(batches, common, seen), nodes.drop("kmers").withColumn("firsts", F.lit(b"")).schema)
+
+
+def prefixes(nodes: DataFrame, common: np.ndarray, seen: np.ndarray, whole: bool = False, only: np.ndarray | None = None) -> DataFrame:
+    """The first k-mers, or the ``whole`` texts, of ``nodes`` (node, component, kmers) in rows, in one step."""
+    return nodes.select("node", "component", "kmers").mapInArrow(lambda batches: placed(ordered(batches, common, seen, whole), only), PLACED)
+
+
+def remaining_pairs(nodes: DataFrame, keep: Workspace, groups: DataFrame | None = None) -> DataFrame:
     """All pairs (a, b) of ``nodes`` (node, component, n, parity, kmers) that can be similar and lie in different components.
 
+    ``groups`` (node, component) can give the components instead, and counts out the nodes that it lacks. It
+    meets the first k-mers only, so whole texts are neither moved nor stored again.
+
     Similar texts have a k-mer in common among their first ones. Up to the first common
     one all k-mers differ, which bounds how far back it can stand in both. Where the first k-mers
     of one text end before the other's, all that both have in common are counted, which bounds
     the rest. The order puts common k-mers last; it comes from a sample and decides only how many
     pairs are made. The texts of a frequent k-mer are split over many tasks.
     """
+    def parted(rows: DataFrame) -> DataFrame:
+        return rows if groups is None else rows.join(groups, "node")
+
     none = np.zeros(0, np.int64)
-    step = max(1, min(RATE, nodes.count() // SAMPLE))
-    often = prefixes(nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0), none, none, whole=True) \
+    step = max(1, min(RATE, (nodes if groups is None else groups).count() // SAMPLE))
+    often = prefixes(parted(nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)), none, none, whole=True) \
         .groupBy("kmer").count().where("count > 2").orderBy(F.desc("count"), "kmer").limit(ORDERED) \
         .toPandas().sort_values("kmer")
-    order = often["kmer"].to_numpy(), often["count"].to_numpy()
+    folded = [reduce(Column.bitwiseXOR, (F.get("parity", F.lit(j)) for j in range(i, PARITIES, FOLDED))).alias(f"odd{i}") for i in range(FOLDED)]
+    given = [c for c in ("node", "component", "kmers") if c in nodes.columns]
+    firsts = keep(parted(first_kmers(nodes.select(*given, F.col("n").cast("int").alias("n"), *folded),
+                                     often["kmer"].to_numpy(), often["count"].to_numpy())), "firsts")
+
+    def spread(only: np.ndarray | None = None) -> DataFrame:
+        return firsts.select("node", "component", "firsts").mapInArrow(lambda batches: placed(batches, only), PLACED)
+
     # Most k-mers stand in one component only. They are counted away before a row is written.
-    met = keep(prefixes(nodes, *order).groupBy("kmer").agg(
+    met = keep(spread().groupBy("kmer").agg(
         F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("kmer", F.ceil(F.col("texts") / PART).cast("int").alias("parts")), "shared")
-    folded = [reduce(Column.bitwiseXOR, (F.get("parity", F.lit(j)) for j in range(i, PARITIES, FOLDED))).alias(f"odd{i}") for i in range(FOLDED)]
-    shared = keep(prefixes(nodes, *order, only=kmer_filter(met)).select("kmer", "node", "place").join(met, "kmer")
-                  .join(nodes.select("node", "component", F.col("n").cast("int").alias("n"), *folded), "node"), "prefixes")
+    shared = keep(spread(kmer_filter(met)).select("kmer", "node", "place").join(met, "kmer")
+                  .join(firsts.drop("firsts"), "node"), "prefixes")
+    keep.drop("firsts")
     one = F.struct("node", "component", "n", "place", *[f"odd{i}" for i in range(FOLDED)])
     left = shared.select("kmer", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), one.alias("x"))
     right = shared.select("kmer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), one.alias("y"))
@@ -376,14 +402,15 @@ def remaining_pairs(nodes: DataFrame, keep: Workspace) -> DataFrame:
     return pairs.where((F.col("before") <= F.col("na") + F.col("nb") - 2 * need) & (need <= F.col("common") + rest)).select("a", "b")
 
 
-def link_texts(nodes: DataFrame, keep: Workspace) -> DataFrame:
-    """(node, component) of the similar texts among ``nodes`` (node, n, sketch, parity, coarse, kmers), stored as "nodes" and dropped when done.
+def link_texts(nodes: DataFrame, chosen: DataFrame, keep: Workspace) -> DataFrame:
+    """(node, component) of the similar texts among those ``chosen`` (node) of ``nodes`` (node, n, sketch, parity, coarse, kmers), stored tables.
 
     Texts with common sketch values form groups, and a few pairs per member link most
     similar texts. Then all pairs that can be similar and are not in one component yet
     are compared, so no link between two components is missed.
     """
-    members = nodes.select("node", F.col("node").alias("component"), F.explode(group_keys(F.col("sketch"))).alias("key"))
+    members = nodes.select("node", "sketch").join(chosen, "node", "left_semi") \
+        .select("node", F.col("node").alias("component"), F.explode(group_keys(F.col("sketch"))).alias("key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = keep(members.join(sizes, "key"), "groups")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -391,10 +418,10 @@ def link_texts(nodes: DataFrame, keep: Workspace) -> DataFrame:
     keep.drop("groups")
     links = keep(verified(tried, nodes, keep), "links")
     groups = components(links)
-    parted = keep(nodes.drop("sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "parted")
-    keep.drop("nodes")
-    pairs = keep(remaining_pairs(parted, keep).join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = keep(verified(pairs, parted, keep), "links")
+    parts = keep(chosen.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "parts")
+    pairs = keep(remaining_pairs(nodes, keep, parts).join(tried, ["a", "b"], "left_anti"), "pairs")
+    keep.drop("prefixes")
+    found = keep(verified(pairs, nodes, keep), "links")
     return groups if found.isEmpty() else components(links.unionByName(found))
 
 
@@ -407,13 +434,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     keys repeat.
     """
     with Workspace(docs.sparkSession) as keep:
-        sketched = keep(sketch_texts(docs.select("row", F.col(key).alias("id"), "text")), "sketched")
-        hashes = keep(sketched.select("row", "id", "h1", "h2"), "hashes")
+        # Rows with equal texts stay in this table and are left out by their numbers: k-mers take most of the room.
+        nodes = keep(sketch_texts(docs.select("row", F.col(key).alias("id"), "text")).withColumnRenamed("row", "node"), "nodes")
+        hashes = keep(nodes.select(F.col("node").alias("row"), "id", "h1", "h2"), "hashes")
         texts = keep(hashes.groupBy("h1", "h2").agg(F.min("row").alias("node")), "texts")
-        nodes = keep(sketched.where("n > 0").join(texts.select(F.col("node").alias("row")), "row", "left_semi")
-                     .select(F.col("row").alias("node"), "n", "sketch", "parity", "coarse", "kmers"), "nodes")
-        keep.drop("sketched")
-        classes = texts.join(link_texts(nodes, keep), "node", "left") \
+        classes = texts.join(link_texts(nodes.where("n > 0").drop("id", "h1", "h2"), texts.select("node"), keep), "node", "left") \
             .select("h1", "h2", F.coalesce("component", "node").alias("class"))
         rows = stored(hashes.join(classes, ["h1", "h2"]).drop("h1", "h2"), "classes")
     first = rows.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))

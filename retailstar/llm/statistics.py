@@ -74,12 +74,19 @@ def count_texts(texts: pa.Array) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, len(COUNTS)), np.int64)
 
 
-@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def count_columns(counts: np.ndarray) -> list[pa.Array]:
+    """The counts as one Arrow array each."""
+    return [pa.array(c.astype(np.int64)) for c in counts.T]
+
+
+COUNTED = StructType([StructField(name, LongType()) for name in COUNTS])
+
+
+@F.arrow_udf(COUNTED)
 def text_statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The counts as a struct."""
     for texts in batches:
-        counts = count_texts(texts)
-        yield pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in counts.T], names=list(COUNTS))
+        yield pa.StructArray.from_arrays(count_columns(count_texts(texts)), names=list(COUNTS))
 
 
 #: What quality models read, derived from the counts so that length alone decides little.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from retailstar.llm import near_texts, near_vectors
-from retailstar.llm.common import Workspace, components
+from retailstar.llm.common import Workspace, components, stored
 from retailstar.llm.words import slices
 
 
@@ -155,3 +156,27 @@ def test_long_batches_are_split_by_their_kmers():
     assert [x for p in parts for x in p.column("node").to_pylist()] == list(range(len(sizes)))
     found = [[len(x.as_py()) // 4 for x in p.column("kmers")] for p in parts]
     assert all(sum(x) - max(x, default=0) <= near_texts.BATCH for x in found) and len(parts) > 3
+
+
+def test_kmers_of_whole_texts_are_stored_once_and_shuffles_removed(spark, monkeypatch):
+    with_kmers, store = [], Workspace.__call__
+
+    def recorded(self, df, label):
+        with_kmers.extend([label] * ("kmers" in df.columns))
+        return store(self, df, label)
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    monkeypatch.setattr(Workspace, "__call__", recorded)
+    texts = [" ".join(f"t{i % 30}w{j}" for j in range(60)) + " more" * (i // 30) for i in range(90)]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_texts.near_duplicates(docs).collect()} == {i: i % 30 for i in range(90)}
+    assert with_kmers == ["nodes"]
+    before = shuffled()
+    counts = stored(docs.groupBy("text").count(), "counts")
+    end = time.monotonic() + 10  # files are removed in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert shuffled() <= before and counts.count() == 90
