@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from retailstar.llm import chat, classifier, licences, rules, scoring
+from retailstar.llm.common import BATCH_LIMIT
 from retailstar.llm.licence_texts import KNOWN
 from retailstar.llm.statistics import COUNTS, FEATURES, count_texts
 
@@ -131,3 +132,16 @@ def test_scores_beat_the_unigram_model_and_stay_probabilities(spark):
             words = ["never", "seen", "\n"]
             assert (r.n_tokens, r.n_known, r.train_tokens) == (3, 1, n)
             assert abs(r.base_score - sum(np.log10((train[w] + 0.1) / (n + 0.1 * (v + 1))) for w in words)) < 1e-9
+
+
+def test_scores_do_not_depend_on_the_limit_for_batches(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(300)], k=80)), i % 10 == 0) for i in range(60)]
+    docs, before, scores = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), spark.conf.get(BATCH_LIMIT), []
+    try:
+        for limit in ("64m", "2k"):
+            spark.conf.set(BATCH_LIMIT, limit)
+            scores.append({r.doc_id: round(r.score, 6) for r in scoring.score_texts(docs).collect()})
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+    assert scores[0] == scores[1] and len(scores[0]) == 60
